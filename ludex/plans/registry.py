@@ -1,6 +1,6 @@
 """Name -> job table used by the command-line runner and the tests."""
 
-from ludex.plans import catalog
+from ludex.plans import catalog, media, reviews
 
 QUERIES = {
     "ingest_app_details": catalog.ingest_app_details,
@@ -14,4 +14,15 @@ QUERIES = {
     "mutual_fill_history": catalog.mutual_fill_history,
     "lookup_history": catalog.lookup_history,
     "label_flags": catalog.label_flags,
+    "extract_video_ids": media.extract_video_ids,
+    "normalize_video_lists": media.normalize_video_lists,
+    "video_engagement": media.video_engagement,
+    "engagement_rates": media.engagement_rates,
+    "pre_release_mentions": media.pre_release_mentions,
+    "video_relevance_filter": media.video_relevance_filter,
+    "image_brightness": media.image_brightness,
+    "enrich_images": media.enrich_images,
+    "append_new_listings": media.append_new_listings,
+    "review_tiers": reviews.review_tiers,
+    "explode_reviews": reviews.explode_reviews,
 }
