@@ -8,7 +8,6 @@ column expressions: no join, no shuffle at scoring time.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -22,9 +21,8 @@ SERVED_GENRES = ["Action", "Adventure", "Casual", "Early Access", "Free To Play"
 
 
 def flag_column_name(kind: str, label: str) -> str:
-    """Prefixed snake-case column name for a label flag."""
-    slug = re.sub(r"[^0-9a-zA-Z]+", "_", label).strip("_").lower()
-    return f"{kind}_{slug}"
+    """Column name of a label flag: the kind, an underscore and the label text."""
+    return f"{kind}_{label}"
 
 
 @dataclass

@@ -1,6 +1,6 @@
 """Name -> job table used by the command-line runner and the tests."""
 
-from ludex.plans import catalog, media, reviews
+from ludex.plans import catalog, features, media, profiles, reviews
 
 QUERIES = {
     "ingest_app_details": catalog.ingest_app_details,
@@ -25,4 +25,31 @@ QUERIES = {
     "append_new_listings": media.append_new_listings,
     "review_tiers": reviews.review_tiers,
     "explode_reviews": reviews.explode_reviews,
+    "describe_columns": profiles.describe_columns,
+    "threshold_shares": profiles.threshold_shares,
+    "target_histogram": profiles.target_histogram,
+    "median_target_by_year": profiles.median_target_by_year,
+    "box_stats_by_band": profiles.box_stats_by_band,
+    "null_profile": profiles.null_profile,
+    "cardinality_profile": profiles.cardinality_profile,
+    "rare_flags": profiles.rare_flags,
+    "label_coverage": profiles.label_coverage,
+    "band_genre_crosstab": profiles.band_genre_crosstab,
+    "top_genres_per_band": profiles.top_genres_per_band,
+    "shape_profile": profiles.shape_profile,
+    "normality_test": profiles.normality_test,
+    "top_items_by_reviews": profiles.top_items_by_reviews,
+    "quota_sample_by_price": profiles.quota_sample_by_price,
+    "cohort_filter": profiles.cohort_filter,
+    "trim_outliers": profiles.trim_outliers,
+    "summarize_flags": profiles.summarize_flags,
+    "genre_combinations": profiles.genre_combinations,
+    "search_catalog": profiles.search_catalog,
+    "spearman_matrix": profiles.spearman_matrix,
+    "target_correlation": profiles.target_correlation,
+    "variance_inflation": profiles.variance_inflation,
+    "distribution_curves": profiles.distribution_curves,
+    "popularity_features": features.popularity_features,
+    "price_features": features.price_features,
+    "assemble_feature_tables": features.assemble_feature_tables,
 }
