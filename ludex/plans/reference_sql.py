@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 _DIR = os.path.join(os.path.dirname(__file__), "sql")
-FRAGMENTS = ("catalog_base", "launch_base", "history_base", "video_base", "labels_base")
+FRAGMENTS = ("catalog_base", "launch_base", "history_base", "video_base", "labels_base", "text_base")
 
 
 def _read(name: str) -> str:

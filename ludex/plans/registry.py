@@ -1,6 +1,6 @@
 """Name -> job table used by the command-line runner and the tests."""
 
-from ludex.plans import catalog, features, media, profiles, reviews
+from ludex.plans import catalog, features, media, profiles, reviews, text
 
 QUERIES = {
     "ingest_app_details": catalog.ingest_app_details,
@@ -52,4 +52,19 @@ QUERIES = {
     "popularity_features": features.popularity_features,
     "price_features": features.price_features,
     "assemble_feature_tables": features.assemble_feature_tables,
+    "strip_review_text": text.strip_review_text,
+    "detect_review_language": text.detect_review_language,
+    "clean_reviews": text.clean_reviews,
+    "tokenize_reviews": text.tokenize_reviews,
+    "normalize_tokens": text.normalize_tokens,
+    "content_words": text.content_words,
+    "term_frequencies": text.term_frequencies,
+    "count_vectorize": text.count_vectorize,
+    "tfidf_weights": text.tfidf_weights,
+    "distinctive_terms": text.distinctive_terms,
+    "review_length_profile": text.review_length_profile,
+    "lexicon_sentiment": text.lexicon_sentiment,
+    "verdict_mismatch": text.verdict_mismatch,
+    "review_topics": text.review_topics,
+    "topic_summary": text.topic_summary,
 }

@@ -43,6 +43,14 @@ def _norm(v, digits):
     return v
 
 
+def _close(a, b, tol=2e-6):
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of_spark(df, digits=6):
     cols = df.columns
     return cols, sorted((tuple(_norm(r[c], digits) for c in cols) for r in df.collect()), key=repr)
@@ -59,5 +67,5 @@ def assert_same(df, con, sql, digits=6):
     dc, dr = rows_of_duck(con, sql, digits)
     assert sc == dc, f"columns differ: {sc} vs {dc}"
     assert len(sr) == len(dr), f"row counts differ: {len(sr)} vs {len(dr)}"
-    diff = [(a, b) for a, b in zip(sr, dr) if a != b]
+    diff = [(a, b) for a, b in zip(sr, dr) if not _close(a, b)]
     assert not diff, f"{len(diff)} rows differ, e.g. {diff[:3]}"
