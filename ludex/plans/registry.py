@@ -1,6 +1,6 @@
 """Name -> job table used by the command-line runner and the tests."""
 
-from ludex.plans import catalog, features, media, profiles, reviews, text
+from ludex.plans import catalog, features, media, modeling, profiles, reviews, text
 
 QUERIES = {
     "ingest_app_details": catalog.ingest_app_details,
@@ -67,4 +67,14 @@ QUERIES = {
     "verdict_mismatch": text.verdict_mismatch,
     "review_topics": text.review_topics,
     "topic_summary": text.topic_summary,
+    "stratified_split": modeling.stratified_split,
+    "stratified_folds": modeling.stratified_folds,
+    "target_strata": modeling.target_strata,
+    "class_weights": modeling.class_weights,
+    "constant_baselines": modeling.constant_baselines,
+    "standard_scale": modeling.standard_scale,
+    "minmax_scale": modeling.minmax_scale,
+    "power_transform": modeling.power_transform,
+    "quantile_normalize": modeling.quantile_normalize,
+    "preprocess_by_role": modeling.preprocess_by_role,
 }
