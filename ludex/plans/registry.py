@@ -1,6 +1,6 @@
 """Name -> job table used by the command-line runner and the tests."""
 
-from ludex.plans import catalog, features, media, modeling, profiles, reviews, text
+from ludex.plans import catalog, embeddings, features, media, modeling, profiles, reviews, text
 
 QUERIES = {
     "ingest_app_details": catalog.ingest_app_details,
@@ -77,4 +77,12 @@ QUERIES = {
     "power_transform": modeling.power_transform,
     "quantile_normalize": modeling.quantile_normalize,
     "preprocess_by_role": modeling.preprocess_by_role,
+    "embedding_neighbors": embeddings.embedding_neighbors,
+    "neighbor_price_estimate": embeddings.neighbor_price_estimate,
+    "pca_project": embeddings.pca_project,
+    "pca_variance": embeddings.pca_variance,
+    "cluster_embeddings": embeddings.cluster_embeddings,
+    "graph_embedding": embeddings.graph_embedding,
+    "density_clusters": embeddings.density_clusters,
+    "embed_images": embeddings.embed_images,
 }
