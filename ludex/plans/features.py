@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ludex.functions.catalog import price_band
 from ludex.operators import history, labels, launch, videos
 from ludex.plans.catalog import catalog
-from ludex.plans.store import persist_table
+from ludex.plans.store import persist_table, stored_once
 from ludex.sources.tables import load
 
 NUMERIC_FIELDS = ["price", "description_len", "num_languages", "release_year"]
@@ -19,7 +19,7 @@ HISTORY_FIELDS = [f"{p}{c}" for p in ("dev_", "pub_") for c in ("prior_count", "
 def stored_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The accepted catalogue written once to the shared folder and read back,
     for jobs that use it in several actions."""
-    return persist_table(spark, catalog(spark, root), "catalog")
+    return stored_once(spark, root, "catalog", lambda: catalog(spark, root))
 
 
 def with_target(spark: SparkSession, root: str, cat: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ludex.operators import labels, scaling, splits
 from ludex.plans import features
-from ludex.plans.store import persist_table
+from ludex.plans.store import persist_table, stored_once
 
 SCALED = ["price", "description_len", "num_languages"]
 SHAPED = ["price", "reviews_30d"]
@@ -18,20 +18,24 @@ SHAPED = ["price", "reviews_30d"]
 
 def price_split(spark: SparkSession, root: str) -> DataFrame:
     """The price model table with its stored 80/20 split by price band."""
-    cat = features.stored_catalog(spark, root)
-    vocab = labels.LabelVocabulary().fit(cat)
-    table = persist_table(spark, features.price_table(spark, root, cat, vocab), "price_table")
-    return persist_table(spark, splits.stratified_split(table, "price_band"), "price_split")
+    def build():
+        cat = features.stored_catalog(spark, root)
+        vocab = labels.LabelVocabulary().fit(cat)
+        table = persist_table(spark, features.price_table(spark, root, cat, vocab), "price_table")
+        return splits.stratified_split(table, "price_band")
+    return stored_once(spark, root, "price_split", build)
 
 
 def popularity_split(spark: SparkSession, root: str) -> DataFrame:
     """The popularity model table with its stored 80/20 split by target stratum."""
-    cat = features.stored_catalog(spark, root)
-    vocab = labels.LabelVocabulary().fit(cat)
-    table = features.popularity_table(spark, root, cat, vocab)
-    table = persist_table(spark, table.withColumn("stratum", splits.target_stratum(F.col("reviews_30d"))),
-                          "popularity_table")
-    return persist_table(spark, splits.stratified_split(table, "stratum"), "popularity_split")
+    def build():
+        cat = features.stored_catalog(spark, root)
+        vocab = labels.LabelVocabulary().fit(cat)
+        table = features.popularity_table(spark, root, cat, vocab)
+        table = persist_table(spark, table.withColumn("stratum", splits.target_stratum(F.col("reviews_30d"))),
+                              "popularity_table")
+        return splits.stratified_split(table, "stratum")
+    return stored_once(spark, root, "popularity_split", build)
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:

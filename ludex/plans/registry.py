@@ -1,6 +1,6 @@
 """Name -> job table used by the command-line runner and the tests."""
 
-from ludex.plans import catalog, embeddings, features, media, modeling, profiles, reviews, text
+from ludex.plans import catalog, embeddings, evaluation, features, media, modeling, models, profiles, reviews, text
 
 QUERIES = {
     "ingest_app_details": catalog.ingest_app_details,
@@ -85,4 +85,25 @@ QUERIES = {
     "graph_embedding": embeddings.graph_embedding,
     "density_clusters": embeddings.density_clusters,
     "embed_images": embeddings.embed_images,
+    "popularity_linear_regression": models.popularity_linear_regression,
+    "forward_select": models.forward_select,
+    "popularity_knn_regress": models.popularity_knn_regress,
+    "price_knn_classify": models.price_knn_classify,
+    "knn_grid_search": models.knn_grid_search,
+    "popularity_boosted_trees": models.popularity_boosted_trees,
+    "feature_importance": models.feature_importance,
+    "popularity_tweedie": models.popularity_tweedie,
+    "popularity_fusion": models.popularity_fusion,
+    "price_logistic": models.price_logistic,
+    "price_boosted_classify": models.price_boosted_classify,
+    "price_mlp_classify": models.price_mlp_classify,
+    "sentiment_logistic": models.sentiment_logistic,
+    "sentiment_naive_bayes": models.sentiment_naive_bayes,
+    "sampled_search": models.sampled_search,
+    "fit_or_load_model": models.fit_or_load_model,
+    "score_new_items": models.score_new_items,
+    "regression_metrics": evaluation.regression_metrics,
+    "confusion_matrix": evaluation.confusion_matrix,
+    "classification_metrics": evaluation.classification_metrics,
+    "model_leaderboard": evaluation.model_leaderboard,
 }

@@ -17,3 +17,19 @@ def persist_table(spark: SparkSession, df: DataFrame, name: str, path: str | Non
     target = path or scratch_path(spark, name)
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+_STORED: dict = {}
+
+
+def stored_once(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    """A table built by ``build()`` and written once per application and input
+    folder; later calls read the stored copy.  Splits and shared model tables
+    go through here so every model of a task sees the same stored rows."""
+    key = (spark.sparkContext.applicationId, root, name)
+    path = _STORED.get(key)
+    if path is None:
+        path = scratch_path(spark, name)
+        build().write.mode("overwrite").parquet(path)
+        _STORED[key] = path
+    return spark.read.parquet(path)
