@@ -3,12 +3,16 @@ label flags and creator histories."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions.catalog import PRICE_BANDS, price_band
 from ludex.operators import history, ingest, labels, launch
-from ludex.sources.tables import load
+from ludex.plans.store import persist_table
+from ludex.session import scratch_path
+from ludex.sources.tables import load, table_path
 
 
 def parsed_details(spark: SparkSession, root: str) -> DataFrame:
@@ -20,8 +24,42 @@ def catalog(spark: SparkSession, root: str) -> DataFrame:
     return ingest.accepted_catalog(parsed_details(spark, root))
 
 
-def ingest_app_details(spark: SparkSession, root: str) -> DataFrame:
-    return catalog(spark, root)
+def ingest_app_details(spark: SparkSession, root: str, catalog_path: str | None = None,
+                       quarantine_path: str | None = None) -> DataFrame:
+    """Batch ingest: responses parsed once with the declared payload schema,
+    rejects appended to the quarantine table (a fetch already there is not
+    written again), accepted rows upserted into the catalogue table by appid
+    (latest fetch wins) and the catalogue written as Parquet.
+
+    ``catalog_path`` may hold an earlier catalogue version; the merged table
+    is written next to it as a new version folder.
+    """
+    parsed = persist_table(spark, parsed_details(spark, root), "parsed_details")
+    qpath = quarantine_path or scratch_path(spark, "quarantine")
+    rejects = ingest.quarantine(parsed)
+    if _exists(spark, qpath):
+        rejects = rejects.join(spark.read.parquet(qpath).select("fetch_id"), "fetch_id", "left_anti")
+    rejects.write.mode("append").parquet(qpath)
+    accepted = parsed.where(F.col("reject_reason").isNull()).select(*ingest.CATALOG_COLUMNS, "fetch_id")
+    latest = ingest.latest_per_key(accepted, "appid", ["fetched_at", "fetch_id"])
+    if catalog_path and _exists(spark, catalog_path):
+        latest = ingest.upsert_latest(spark.read.parquet(catalog_path), latest)
+    target = scratch_path(spark, "catalog") if not catalog_path else catalog_path.rstrip("/") + "-" + uuid.uuid4().hex[:8]
+    stored = persist_table(spark, latest, "catalog", path=target)
+    return stored.select(*ingest.CATALOG_COLUMNS)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def incremental_catalog_ingest(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Streaming ingest of the item-detail responses until caught up; rerunning
+    with the same ``state_dir`` resumes from its checkpoint."""
+    from ludex.streaming.ingest import ingest_until_caught_up
+    return ingest_until_caught_up(spark, table_path(root, "app_details"), state_dir or scratch_path(spark, "catalog_stream"))
 
 
 def quarantine_app_details(spark: SparkSession, root: str) -> DataFrame:

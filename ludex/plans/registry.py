@@ -5,6 +5,7 @@ from ludex.plans import catalog, embeddings, evaluation, features, media, modeli
 QUERIES = {
     "ingest_app_details": catalog.ingest_app_details,
     "quarantine_app_details": catalog.quarantine_app_details,
+    "incremental_catalog_ingest": catalog.incremental_catalog_ingest,
     "price_band": catalog.price_bands,
     "price_band_counts": catalog.price_band_counts,
     "launch_window": catalog.launch_windows,
