@@ -390,7 +390,9 @@ def sentiment_logistic(spark: SparkSession, root: str) -> DataFrame:
     w = persist_table(spark, text_jobs.tfidf_weights(spark, root), "tfidf")
     df = _verdict_split(spark, root, _term_vectors(spark, root, w, "weight"))
     train = splits.balanced_weights(df.where(F.col("split") == "train"), "label")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100, regParam=0.01)
+    # TF-IDF rows are already L2-normalised; standardising would blow up rare terms.
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100, regParam=0.001,
+                            standardization=False)
     model = lr.fit(train)
     out = model.transform(df.where(F.col("split") == "test"))
     return out.select("review_id", (F.col("prediction") == 1.0).alias("prediction"),
