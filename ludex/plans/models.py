@@ -373,7 +373,8 @@ def _term_vectors(spark, root, weights: DataFrame, value: str) -> DataFrame:
     j = weights.join(F.broadcast(vocab), "term")
     grouped = j.groupBy("review_id").agg(F.array_sort(F.collect_list(F.struct("_i", F.col(value).cast("double").alias("_x")))).alias("_e"))
 
-    @F.udf(returnType=VectorUDT())
+    # Arrow-batched: MLlib has no SQL constructor for sparse vectors.
+    @F.udf(returnType=VectorUDT(), useArrow=True)
     def to_sparse(entries):
         return SparseVector(size, [e[0] for e in entries], [e[1] for e in entries])
 

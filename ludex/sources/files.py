@@ -83,3 +83,21 @@ def write_text(df: DataFrame, path: str, column: str = "value", mode: str = "ove
 
 def read_text(spark: SparkSession, path) -> DataFrame:
     return spark.read.text(path)
+
+
+def read_shards(spark: SparkSession, paths, reader=None, shard_column: str = "shard") -> DataFrame:
+    """Several shard files of one dataset as one table, in shard order.
+
+    Each path is read with ``reader(spark, path)`` (Parquet by default) and
+    tagged with its position in ``paths``; shards may lack columns that others
+    have (filled with nulls).  Rows are not de-duplicated, so a row stored in
+    two shards appears twice.
+    """
+    read = reader or (lambda s, p: s.read.parquet(p))
+    out = None
+    for i, p in enumerate(paths):
+        part = read(spark, p).withColumn(shard_column, F.lit(i))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("no shard paths given")
+    return out
