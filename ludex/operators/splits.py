@@ -108,3 +108,10 @@ def hash_split(key: Column, test_share: float = TEST_SHARE, seed: int = SEED) ->
     """'train' or 'test' from a seeded hash of the key (repeatable, about the share)."""
     bucket = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1000))
     return F.when(bucket < int(round(test_share * 1000)), "test").otherwise("train")
+
+
+def restrict_to(df: DataFrame, sample: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``sample``, after features were
+    computed on the whole table; a left-semi join, so ``sample`` only filters
+    and never multiplies rows."""
+    return df.join(sample.select(key), key, "left_semi")

@@ -236,7 +236,11 @@ def quota_sample_by_price(spark: SparkSession, root: str, quotas=PRICE_STRATA, s
     quota = F.lit(0)
     for name, q in quotas:
         quota = F.when(F.col("stratum") == name, F.lit(q)).otherwise(quota)
-    return ranked.where(F.col("_r") <= quota).select("stratum", "appid", "price")
+    # The literal bound lets Spark plan the per-task group limit; the
+    # per-stratum quota then trims each stratum to its own size.
+    largest = max(q for _, q in quotas)
+    return (ranked.where(F.col("_r") <= F.lit(largest)).where(F.col("_r") <= quota)
+            .select("stratum", "appid", "price"))
 
 
 def cohort_filter(spark: SparkSession, root: str) -> DataFrame:
