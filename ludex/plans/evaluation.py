@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from ludex.operators import metrics
 from ludex.plans import modeling, models
 from ludex.plans.reviews import explode_reviews
-from ludex.plans.store import persist_table
+from ludex.plans.store import stored_once
 
 
 def popularity_predictions(spark: SparkSession, root: str) -> DataFrame:
     """(model, appid, prediction) for the popularity models on the stored
-    test split, written to the shared folder."""
+    test split, written once per session to the shared folder."""
+    return stored_once(spark, root, "popularity_predictions", lambda: _popularity_predictions(spark, root))
+
+
+def _popularity_predictions(spark: SparkSession, root: str) -> DataFrame:
     base = modeling.constant_baselines(spark, root).where(F.col("baseline").isin("mean", "median"))
     parts = [base.select(F.col("baseline").alias("model"), "appid", F.col("prediction").try_cast("double").alias("prediction"))]
     for name, fn in (("linear", models.popularity_linear_regression), ("knn", models.popularity_knn_regress),
@@ -23,11 +27,16 @@ def popularity_predictions(spark: SparkSession, root: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return persist_table(spark, out, "popularity_predictions")
+    return out
 
 
 def price_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """(model, appid, predicted_band) for the price models on the stored test split."""
+    """(model, appid, predicted_band) for the price models on the stored test
+    split, written once per session to the shared folder."""
+    return stored_once(spark, root, "price_predictions", lambda: _price_predictions(spark, root))
+
+
+def _price_predictions(spark: SparkSession, root: str) -> DataFrame:
     base = modeling.constant_baselines(spark, root).where(F.col("baseline") == "mode")
     parts = [base.select(F.lit("mode").alias("model"), "appid", F.col("prediction").alias("predicted_band"))]
     for name, fn in (("knn", models.price_knn_classify), ("logistic", models.price_logistic),
@@ -36,7 +45,7 @@ def price_predictions(spark: SparkSession, root: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return persist_table(spark, out, "price_predictions")
+    return out
 
 
 def _popularity_truth(spark, root) -> DataFrame:
@@ -65,6 +74,14 @@ def _long(df: DataFrame, task: str, cols) -> DataFrame:
     return df.select(F.lit(task).alias("task"), "model", F.inline(arr))
 
 
+def _sentiment_predictions(spark: SparkSession, root: str) -> DataFrame:
+    parts = []
+    for name, fn in (("logistic", models.sentiment_logistic), ("naive_bayes", models.sentiment_naive_bayes)):
+        parts.append(fn(spark, root).select(F.lit(name).alias("model"), "review_id",
+                                            F.when(F.col("prediction"), "positive").otherwise("negative").alias("predicted")))
+    return parts[0].unionByName(parts[1])
+
+
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """One row per task, model and metric over the stored predictions of every
     model on the stored split of its task."""
@@ -72,12 +89,7 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     price = metrics.classification_metrics(price_predictions(spark, root), _price_truth(spark, root))
     verdicts = explode_reviews(spark, root).select(
         "review_id", F.when(F.col("is_positive"), "positive").otherwise("negative").alias("verdict"))
-    sent_parts = []
-    for name, fn in (("logistic", models.sentiment_logistic), ("naive_bayes", models.sentiment_naive_bayes)):
-        p = fn(spark, root).select(F.lit(name).alias("model"), "review_id",
-                                   F.when(F.col("prediction"), "positive").otherwise("negative").alias("predicted"))
-        sent_parts.append(p)
-    sent = persist_table(spark, sent_parts[0].unionByName(sent_parts[1]), "sentiment_predictions")
+    sent = stored_once(spark, root, "sentiment_predictions", lambda: _sentiment_predictions(spark, root))
     sm = metrics.classification_metrics(sent, verdicts, key="review_id", label="verdict", predicted="predicted")
     cls = ["accuracy", "balanced_accuracy", "weighted_precision", "weighted_recall", "weighted_f1"]
     return (_long(pop, "popularity", ["n", "mae", "rmse", "medae"])

@@ -8,6 +8,7 @@ import json
 import math
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -222,7 +223,7 @@ def _gbt_popularity(train: DataFrame, depths=(3, 5), iters=(20, 50), seed: int =
     gbt = GBTRegressor(featuresCol="features", labelCol="label", seed=seed)
     grid = ParamGridBuilder().addGrid(gbt.maxDepth, list(depths)).addGrid(gbt.maxIter, list(iters)).build()
     tvs = TrainValidationSplit(estimator=gbt, estimatorParamMaps=grid, evaluator=RegressionEvaluator(metricName="rmse"),
-                               trainRatio=0.8, seed=seed)
+                               trainRatio=0.8, seed=seed, parallelism=4)
     return tvs.fit(train)
 
 
@@ -348,7 +349,7 @@ def price_logistic(spark: SparkSession, root: str) -> DataFrame:
 def price_boosted_classify(spark: SparkSession, root: str) -> DataFrame:
     """One-vs-rest boosted trees with balanced row weights."""
     gbt = GBTClassifier(maxIter=20, maxDepth=4, seed=SEED)
-    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", weightCol="weight")
+    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", weightCol="weight", parallelism=4)
     return _fit_price(spark, root, ovr)
 
 
@@ -419,22 +420,33 @@ def sampled_search(spark: SparkSession, root: str, trials: int = 8, folds: int =
     train = df.where(F.col("split") == "train").withColumn("_fold", F.pmod(F.xxhash64("appid", F.lit(seed)), F.lit(folds)))
     train = persist_table(spark, train, "search_rows")
     rng = random.Random(seed)
-    rows = []
-    for t in range(trials):
-        depth, iters, step, images = rng.choice([2, 3, 4, 5, 6]), rng.choice([10, 20, 40]), rng.choice([0.05, 0.1, 0.2]), rng.random() < 0.5
+    settings = [(rng.choice([2, 3, 4, 5, 6]), rng.choice([10, 20, 40]), rng.choice([0.05, 0.1, 0.2]), rng.random() < 0.5)
+                for _ in range(trials)]
+    # Fold inputs are prepared once per feature switch; the image components
+    # of a fold do not depend on the tree settings.
+    prepared = {}
+    for f in range(folds):
+        fit, val = train.where(F.col("_fold") != f), train.where(F.col("_fold") == f)
+        prepared[(f, False)] = (_assembled(fit, POP_FEATURES), _assembled(val, POP_FEATURES))
+        if any(s[3] for s in settings):
+            pca = PCA(k=8, inputCol="_img", outputCol="_pcs").fit(fit)
+            cols = list(POP_FEATURES) + ["_pcs"]
+            prepared[(f, True)] = (_assembled(pca.transform(fit), cols), _assembled(pca.transform(val), cols))
+
+    def score(setting):
+        depth, iters, step, images = setting
         errs = []
         for f in range(folds):
-            fit, val = train.where(F.col("_fold") != f), train.where(F.col("_fold") == f)
-            cols = list(POP_FEATURES)
-            if images:
-                pca = PCA(k=8, inputCol="_img", outputCol="_pcs").fit(fit)
-                fit, val = pca.transform(fit), pca.transform(val)
-                cols = cols + ["_pcs"]
-            fit, val = _assembled(fit, cols), _assembled(val, cols)
+            fit, val = prepared[(f, images)]
             m = GBTRegressor(featuresCol="features", labelCol="label", maxDepth=depth, maxIter=iters, stepSize=step,
                              seed=seed).fit(fit)
             errs.append(RegressionEvaluator(metricName="rmse").evaluate(m.transform(val)))
-        rows.append((t + 1, depth, iters, step, images, float(np.mean(errs))))
+        return float(np.mean(errs))
+
+    # Trials are independent Spark jobs; a few run at once to fill the cluster.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        scores = list(pool.map(score, settings))
+    rows = [(t + 1, d, i, st, im, sc) for t, ((d, i, st, im), sc) in enumerate(zip(settings, scores))]
     return spark.createDataFrame(rows, "trial int, max_depth int, trees int, step_size double, use_images boolean, "
                                        "validation_rmse double")
 
