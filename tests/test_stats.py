@@ -4,6 +4,7 @@ on small inputs built here (all values are made up for the test)."""
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ludex.functions.distributions import t_two_sided_p
@@ -147,3 +148,16 @@ def test_quantile_normal_map_is_monotone(spark):
     assert vals[-1] == pytest.approx(5.199337582, abs=1e-6)
     assert out["i5"] == pytest.approx(0.139710, abs=1e-4)
     assert out["i0"] == pytest.approx(-5.199337582, abs=1e-6)
+
+
+def test_average_rank_across_range_partitions(spark):
+    rng = np.random.default_rng(11)
+    g = rng.choice(["a", "b"], size=600, p=[0.9, 0.1])
+    v = rng.integers(0, 40, size=600).astype(float)
+    df = spark.createDataFrame([(str(x), float(y), i) for i, (x, y) in enumerate(zip(g, v))], "g string, v double, id int")
+    got = {r["id"]: r["rank"] for r in stats.average_rank(df, "v", by=("g",), partitions=7).collect()}
+    pdf = pd.DataFrame({"g": g, "v": v})
+    expected = pdf.groupby("g")["v"].rank(method="average")
+    assert len(got) == 600
+    for i, e in expected.items():
+        assert got[i] == pytest.approx(e)
