@@ -104,26 +104,36 @@ def box_stats_by_band(spark: SparkSession, root: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, root: str, vector: str = "v_clip") -> DataFrame:
     """Null (or NaN) counts per column of the popularity model table and per
-    dimension of the image vector, all in one aggregation."""
+    dimension of the image vector.
+
+    Columns are counted in one aggregation.  Vector dimensions are counted in
+    long form: the elements are exploded with their position and the present
+    ones counted per position (a partial aggregate over at most ``width``
+    keys), so the plan does not grow with the vector width; a dimension's
+    nulls are the rows minus its present values."""
     cat = features.stored_catalog(spark, root)
     pop = features.popularity_table(spark, root, cat)
     pop = persist_table(spark, pop, "popularity_table")
     types = dict(pop.dtypes)
-    dims = pop.agg(F.max(F.size(vector))).first()[0] or 0
     parts = []
     for c in pop.columns:
-        t = types[c]
         isnull = F.col(c).isNull()
-        if t in ("double", "float"):
+        if types[c] in ("double", "float"):
             isnull = isnull | F.isnan(F.col(c))
         parts.append(F.struct(F.lit(c).alias("column"), F.count(F.when(isnull, 1)).alias("nulls")))
-    for i in range(dims):
-        e = F.get(F.col(vector), i)
-        parts.append(F.struct(F.lit(f"{vector}[{i}]").alias("column"),
-                              F.count(F.when(e.isNull() | F.isnan(e), 1)).alias("nulls")))
-    out = pop.agg(F.count(F.lit(1)).alias("_n"), F.array(*parts).alias("_p"))
-    return out.select("_n", F.inline("_p")).select(
-        "column", "nulls", F.try_divide(100.0 * F.col("nulls"), F.col("_n")).alias("pct"))
+    head = pop.agg(F.count(F.lit(1)).alias("_n"), F.max(F.size(vector)).alias("_w"), F.array(*parts).alias("_p"))
+    head = persist_table(spark, head, "null_profile_head")
+    cols = head.select("_n", F.inline("_p"))
+    present = (pop.select(F.posexplode(vector).alias("_i", "_e"))
+               .where(F.col("_e").isNotNull() & ~F.isnan(F.col("_e")))
+               .groupBy("_i").agg(F.count(F.lit(1)).alias("_ok")))
+    dims = (head.select("_n", F.explode(F.sequence(F.lit(0), F.greatest(F.coalesce("_w", F.lit(0)) - 1, F.lit(-1))))
+                        .alias("_i"))
+            .join(present, "_i", "left")
+            .select("_n", F.concat(F.lit(f"{vector}["), F.col("_i").cast("string"), F.lit("]")).alias("column"),
+                    (F.col("_n") - F.coalesce(F.col("_ok"), F.lit(0))).alias("nulls")))
+    return cols.unionByName(dims).select(
+        "column", F.col("nulls").cast("bigint"), F.try_divide(100.0 * F.col("nulls"), F.col("_n")).alias("pct"))
 
 
 def cardinality_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from ludex.functions.catalog import PRICE_BANDS
 from ludex.operators import metrics
-from ludex.plans import features, modeling
+from ludex.plans import features, modeling, profiles
 from tests import helpers as H
 
 ROOT = "sf0.01"
@@ -97,3 +97,21 @@ def test_confusion_is_zero_filled_in_band_order(spark):
     counts = {(r["true_band"], r["predicted_band"]): r["rows"] for r in rows}
     assert counts[(bands[0], bands[0])] == 1 and counts[(bands[0], bands[1])] == 1
     assert counts[(bands[1], bands[1])] == 1 and sum(counts.values()) == 3
+
+
+def test_null_profile_against_pandas(spark):
+    root = H.data_root(ROOT)
+    pop = features.popularity_table(spark, root, features.stored_catalog(spark, root)).toPandas()
+    got = {r["column"]: (r["nulls"], r["pct"]) for r in profiles.null_profile(spark, root).collect()}
+    n = len(pop)
+    for c in pop.columns:
+        col = pop[c]
+        nulls = int(col.isna().sum())
+        assert got[c][0] == nulls, c
+        assert got[c][1] == pytest.approx(100.0 * nulls / n)
+    width = int(max((len(v) for v in pop["v_clip"] if v is not None), default=0))
+    for i in range(width):
+        nulls = sum(1 for v in pop["v_clip"]
+                    if v is None or len(v) <= i or v[i] is None or (isinstance(v[i], float) and np.isnan(v[i])))
+        assert got[f"v_clip[{i}]"][0] == nulls, i
+    assert len(got) == len(pop.columns) + width
