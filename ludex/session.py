@@ -38,14 +38,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Lineage is cut by writing there (``DataFrame.checkpoint`` or a Parquet
-    table), never to a machine-local folder.  When the setting is absent (a
-    local session in tests) a fresh folder under the system temp area is set.
+    table), never to a machine-local folder.  When the setting is absent in a
+    local-mode session (tests, a laptop) a fresh folder under the system temp
+    area is set; a cluster session without it is refused, since executors on
+    other machines could not read a local folder.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
         conf = spark.sparkContext._jsc.sc().getCheckpointDir()
         conf = conf.get() if conf.isDefined() else None
     if not conf:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         import tempfile
         conf = tempfile.mkdtemp(prefix="ludex-ckpt-")
         spark.conf.set("spark.checkpoint.dir", conf)
