@@ -227,11 +227,13 @@ def lexicon_sentiment(folded: DataFrame, lexicon: DataFrame, text: str = "folded
     lex = (lexicon.where(F.col("polarity") != 0).groupBy("word")
            .agg(F.avg("polarity").alias("pol"), F.avg("subjectivity").alias("subj"))
            .withColumnRenamed("word", "token"))
-    hits = exploded.join(lex, "token")
+    # Every review yields at least one token (an empty text splits to [""]),
+    # so one grouped pass over the tokens covers all reviews; the lexicon is a
+    # fixed reference table and is broadcast.
+    hits = exploded.join(F.broadcast(lex), "token", "left")
     pol = F.when(F.col("prev") == NEGATOR, F.col("pol") * NEGATION_FACTOR).otherwise(F.col("pol"))
-    agg = hits.groupBy("review_id").agg(F.avg(pol).alias("polarity"), F.avg("subj").alias("subjectivity"),
-                                        F.count(F.lit(1)).cast("int").alias("matches"))
-    out = folded.select("review_id").join(agg, "review_id", "left")
+    out = hits.groupBy("review_id").agg(F.avg(pol).alias("polarity"), F.avg("subj").alias("subjectivity"),
+                                        F.count("pol").cast("int").alias("matches"))
     return out.select("review_id", F.coalesce("polarity", F.lit(0.0)).alias("polarity"),
                       F.coalesce("subjectivity", F.lit(0.0)).alias("subjectivity"),
                       F.coalesce("matches", F.lit(0)).cast("int").alias("matches"))
