@@ -468,16 +468,23 @@ def fit_or_load_model(spark: SparkSession, root: str, path: str | None = None) -
         model = PipelineModel.load(os.path.join(path, "pipeline"))
         status = "loaded"
     else:
-        best, best_score = None, -1.0
         part = F.pmod(F.xxhash64("appid", F.lit(SEED)), F.lit(5)) == 0
-        for reg in (0.001, 0.01, 0.1):
+
+        def validate(reg):
             lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", family="multinomial",
                                     maxIter=100, regParam=reg)
             m = _price_pipeline(cols, lr).fit(train.where(~part))
             held = _decode(m, m.transform(train.where(part))).withColumn("model", F.lit("v"))
             s = metrics.classification_metrics(held.select("model", "appid", "predicted_band"),
                                                train.select("appid", "price_band")).first()
-            score = s["weighted_f1"] if s else 0.0
+            return s["weighted_f1"] if s else 0.0
+
+        regs = (0.001, 0.01, 0.1)
+        # The candidates are independent Spark jobs and run at once.
+        with ThreadPoolExecutor(max_workers=len(regs)) as pool:
+            scores = list(pool.map(validate, regs))
+        best, best_score = None, -1.0
+        for reg, score in zip(regs, scores):
             if score > best_score:
                 best, best_score = reg, score
         lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", family="multinomial",
