@@ -3,6 +3,8 @@ matrices and a leaderboard over stored test predictions of every model."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,22 @@ def popularity_predictions(spark: SparkSession, root: str) -> DataFrame:
     return stored_once(spark, root, "popularity_predictions", lambda: _popularity_predictions(spark, root))
 
 
+def _fit_all(spark: SparkSession, root: str, jobs) -> list:
+    """Runs the model jobs of one task at once, each fit being its own Spark
+    jobs.  The stored splits they share are written before they start."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        frames = list(pool.map(lambda job: job[1](spark, root), jobs))
+    return [(name, df) for (name, _), df in zip(jobs, frames)]
+
+
 def _popularity_predictions(spark: SparkSession, root: str) -> DataFrame:
     base = modeling.constant_baselines(spark, root).where(F.col("baseline").isin("mean", "median"))
     parts = [base.select(F.col("baseline").alias("model"), "appid", F.col("prediction").try_cast("double").alias("prediction"))]
-    for name, fn in (("linear", models.popularity_linear_regression), ("knn", models.popularity_knn_regress),
-                     ("boosted_trees", models.popularity_boosted_trees), ("tweedie", models.popularity_tweedie)):
-        parts.append(fn(spark, root).select(F.lit(name).alias("model"), "appid", "prediction"))
+    fitted = _fit_all(spark, root, (("linear", models.popularity_linear_regression),
+                                    ("knn", models.popularity_knn_regress),
+                                    ("boosted_trees", models.popularity_boosted_trees),
+                                    ("tweedie", models.popularity_tweedie)))
+    parts += [df.select(F.lit(name).alias("model"), "appid", "prediction") for name, df in fitted]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -39,9 +51,10 @@ def price_predictions(spark: SparkSession, root: str) -> DataFrame:
 def _price_predictions(spark: SparkSession, root: str) -> DataFrame:
     base = modeling.constant_baselines(spark, root).where(F.col("baseline") == "mode")
     parts = [base.select(F.lit("mode").alias("model"), "appid", F.col("prediction").alias("predicted_band"))]
-    for name, fn in (("knn", models.price_knn_classify), ("logistic", models.price_logistic),
-                     ("boosted_trees", models.price_boosted_classify), ("mlp", models.price_mlp_classify)):
-        parts.append(fn(spark, root).select(F.lit(name).alias("model"), "appid", "predicted_band"))
+    fitted = _fit_all(spark, root, (("knn", models.price_knn_classify), ("logistic", models.price_logistic),
+                                    ("boosted_trees", models.price_boosted_classify),
+                                    ("mlp", models.price_mlp_classify)))
+    parts += [df.select(F.lit(name).alias("model"), "appid", "predicted_band") for name, df in fitted]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -75,10 +88,11 @@ def _long(df: DataFrame, task: str, cols) -> DataFrame:
 
 
 def _sentiment_predictions(spark: SparkSession, root: str) -> DataFrame:
-    parts = []
-    for name, fn in (("logistic", models.sentiment_logistic), ("naive_bayes", models.sentiment_naive_bayes)):
-        parts.append(fn(spark, root).select(F.lit(name).alias("model"), "review_id",
-                                            F.when(F.col("prediction"), "positive").otherwise("negative").alias("predicted")))
+    fitted = _fit_all(spark, root, (("logistic", models.sentiment_logistic),
+                                    ("naive_bayes", models.sentiment_naive_bayes)))
+    parts = [df.select(F.lit(name).alias("model"), "review_id",
+                       F.when(F.col("prediction"), "positive").otherwise("negative").alias("predicted"))
+             for name, df in fitted]
     return parts[0].unionByName(parts[1])
 
 

@@ -28,6 +28,12 @@ def with_target(spark: SparkSession, root: str, cat: DataFrame) -> DataFrame:
     return cat.join(tgt.select("appid", "total", "reviews_30d"), "appid", "left")
 
 
+def stored_catalog_with_target(spark: SparkSession, root: str) -> DataFrame:
+    """``with_target`` over the stored catalogue, itself written once, for
+    jobs that pass over it several times (fits, curves)."""
+    return stored_once(spark, root, "catalog_with_target", lambda: with_target(spark, root, stored_catalog(spark, root)))
+
+
 def _wide_history(cat: DataFrame, value: str) -> DataFrame:
     return history.history_wide(history.creator_history(cat, value))
 

@@ -98,8 +98,7 @@ def minmax_scale(spark: SparkSession, root: str, columns=SCALED) -> DataFrame:
 def _with_target_train(spark, root):
     """Catalogue rows with their target, stored once (the fits make several
     passes), and the training rows among them."""
-    ct = stored_once(spark, root, "catalog_with_target",
-                     lambda: features.with_target(spark, root, features.stored_catalog(spark, root)))
+    ct = features.stored_catalog_with_target(spark, root)
     train_ids = price_split(spark, root).where(F.col("split") == "train").select("appid")
     return ct, ct.join(train_ids, "appid", "left_semi")
 

@@ -364,9 +364,10 @@ def distribution_curves(spark: SparkSession, root: str, points: int = 99, grid:
     Q-Q: the sample percentiles at ``points`` equally spaced probabilities
     against the standard normal quantiles.  Density: a binned kernel estimate
     (Silverman bandwidth) from a ``bins``-bucket histogram that Spark counts;
-    only the histogram reaches the driver.
+    only the histogram reaches the driver.  The input is stored once, as it
+    is read four times.
     """
-    df = catalog_with_target(spark, root)
+    df = features.stored_catalog_with_target(spark, root)
     probs = [(i + 0.5) / points for i in range(points)]
     rows = []
     for c in PROFILED:
