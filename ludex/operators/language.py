@@ -48,12 +48,14 @@ def fit_language_model(samples: DataFrame, text: str = "text", label: str = "lan
     return language_pipeline().fit(prepared.where(F.col("_letters") != ""))
 
 
-def detect(model: PipelineModel, df: DataFrame, text: str, key: str = "review_id") -> DataFrame:
-    """Adds ``language``: the fitted label, or 'unknown' when no letters remain."""
+def detect(model: PipelineModel, df: DataFrame, text: str, key: str = "review_id", keep=None) -> DataFrame:
+    """``key`` (or the ``keep`` columns) with ``language``: the fitted label,
+    or 'unknown' when no letters remain.  Rows pass through without a join."""
+    cols = list(keep) if keep else [key]
     labels = model.stages[5].labels
-    prepared = df.select(key, letters_only(text).alias("_letters"), F.lit("").alias("lang"))
+    prepared = df.select(*cols, letters_only(text).alias("_letters"), F.lit("").alias("lang"))
     scored = model.transform(prepared.where(F.col("_letters") != ""))
     decode = IndexToString(inputCol="_pred", outputCol="language", labels=labels)
-    known = decode.transform(scored).select(key, "language")
-    empty = prepared.where(F.col("_letters") == "").select(key, F.lit(UNKNOWN).alias("language"))
+    known = decode.transform(scored).select(*cols, "language")
+    empty = prepared.where(F.col("_letters") == "").select(*cols, F.lit(UNKNOWN).alias("language"))
     return known.unionByName(empty)

@@ -59,10 +59,12 @@ def fold(c) -> Column:
     return F.lower(F.trim(x))
 
 
-def strip_and_fold(reviews: DataFrame, text: str = "text") -> DataFrame:
+def strip_and_fold(reviews: DataFrame, text: str = "text", keep=("review_id",)) -> DataFrame:
+    """``keep`` columns with the stripped text and its folded form."""
+    keep = list(keep)
     stripped = strip_markup(text)
-    return reviews.select("review_id", stripped.alias("stripped")).select(
-        "review_id", "stripped", fold("stripped").alias("folded"))
+    return reviews.select(*keep, stripped.alias("stripped")).select(
+        *keep, "stripped", fold("stripped").alias("folded"))
 
 
 def letter_tokens(c) -> Column:

@@ -35,11 +35,10 @@ def detect_review_language(spark: SparkSession, root: str) -> DataFrame:
 def clean_reviews(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
     """Distinct reviews in one language with stripped and folded text."""
     r = _reviews(spark, root)
-    sf = text.strip_and_fold(r)
-    langs = language.detect(language_model(spark, root), sf, "stripped")
-    j = r.join(sf, "review_id").join(langs, "review_id")
-    return j.where(F.col("language") == lang).select(
-        "review_id", "appid", "author_id", "is_positive", "weight", "early_access", "stripped", "folded", "language")
+    cols = ["review_id", "appid", "author_id", "is_positive", "weight", "early_access"]
+    sf = text.strip_and_fold(r, keep=cols)
+    langs = language.detect(language_model(spark, root), sf, "stripped", keep=cols + ["stripped", "folded"])
+    return langs.where(F.col("language") == lang).select(*cols, "stripped", "folded", "language")
 
 
 def _lexicon(spark, root):

@@ -5,6 +5,7 @@ predictions."""
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ludex.functions.catalog import PRICE_BANDS
 from ludex.operators import metrics
@@ -115,3 +116,20 @@ def test_null_profile_against_pandas(spark):
                     if v is None or len(v) <= i or v[i] is None or (isinstance(v[i], float) and np.isnan(v[i])))
         assert got[f"v_clip[{i}]"][0] == nulls, i
     assert len(got) == len(pop.columns) + width
+
+
+def test_clean_reviews_matches_joined_steps(spark):
+    root = H.data_root(ROOT)
+    from ludex.operators import language, text
+    from ludex.plans import text as text_jobs
+    from ludex.plans.reviews import explode_reviews
+    r = explode_reviews(spark, root)
+    sf = text.strip_and_fold(r)
+    langs = language.detect(text_jobs.language_model(spark, root), sf, "stripped")
+    cols = ["review_id", "appid", "author_id", "is_positive", "weight", "early_access", "stripped", "folded",
+            "language"]
+    expected = r.join(sf, "review_id").join(langs, "review_id").where(F.col("language") == "en").select(*cols)
+    got = text_jobs.clean_reviews(spark, root)
+    assert got.columns == cols
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    assert got.count() == got.select("review_id").distinct().count() > 0
