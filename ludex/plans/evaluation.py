@@ -3,8 +3,6 @@ matrices and a leaderboard over stored test predictions of every model."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +19,10 @@ def popularity_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit_all(spark: SparkSession, root: str, jobs) -> list:
-    """Runs the model jobs of one task at once, each fit being its own Spark
-    jobs.  The stored splits they share are written before they start."""
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        frames = list(pool.map(lambda job: job[1](spark, root), jobs))
-    return [(name, df) for (name, _), df in zip(jobs, frames)]
+    """Runs the model jobs of one task in turn.  They are not run from
+    parallel threads: several fits finish with a driver-side decomposition
+    (PCA, normal equations), and those are not safe to run at once."""
+    return [(name, fn(spark, root)) for name, fn in jobs]
 
 
 def _popularity_predictions(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from the stored model tables and splits."""
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import os
@@ -455,16 +456,33 @@ def _model_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint_dir(spark), "models")
 
 
+def _default_model_path(spark: SparkSession, root: str, cols, width: int) -> str:
+    """Default home of the served model: one folder per input and feature
+    set, so a model is only reused for the data it was fitted on."""
+    digest = hashlib.sha1(json.dumps([root, list(cols), width]).encode("utf-8")).hexdigest()[:16]
+    return os.path.join(_model_root(spark), f"price_logistic-{digest}")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def fit_or_load_model(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The price model at ``path``: loaded when saved before, otherwise the
     regularisation is tuned on a validation slice, the pipeline fitted and
-    saved next to a settings file.  Test rows are scored either way."""
-    path = path or os.path.join(_model_root(spark), "price_logistic")
+    saved next to a settings file.  Test rows are scored either way.
+
+    A saved model whose feature list differs from the current table's is
+    refused rather than applied to columns it was not fitted on."""
     t, train, cols, width = _price_data(spark, root, paid_only=True)
+    path = path or _default_model_path(spark, root, cols, width)
     settings_path = os.path.join(path, "settings.json")
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "pipeline"))):
+    if _exists(spark, os.path.join(path, "pipeline")):
+        saved = json.loads(spark.read.text(settings_path).first()["value"]) if _exists(spark, settings_path) else {}
+        if saved.get("features") != cols or saved.get("image_width") != width:
+            raise ValueError(f"the model saved at {path} was fitted on other features; choose another path")
         model = PipelineModel.load(os.path.join(path, "pipeline"))
         status = "loaded"
     else:
@@ -480,9 +498,7 @@ def fit_or_load_model(spark: SparkSession, root: str, path: str | None = None) -
             return s["weighted_f1"] if s else 0.0
 
         regs = (0.001, 0.01, 0.1)
-        # The candidates are independent Spark jobs and run at once.
-        with ThreadPoolExecutor(max_workers=len(regs)) as pool:
-            scores = list(pool.map(validate, regs))
+        scores = [validate(reg) for reg in regs]
         best, best_score = None, -1.0
         for reg, score in zip(regs, scores):
             if score > best_score:
@@ -501,7 +517,9 @@ def fit_or_load_model(spark: SparkSession, root: str, path: str | None = None) -
 def score_new_items(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Every catalogue item with an image, through the saved model's own
     feature path, with the decoded band."""
-    path = path or os.path.join(_model_root(spark), "price_logistic")
+    if path is None:
+        _, _, cols, width = _price_data(spark, root, paid_only=True)
+        path = _default_model_path(spark, root, cols, width)
     fit_or_load_model(spark, root, path).limit(1).collect()
     model = PipelineModel.load(os.path.join(path, "pipeline"))
     t, _, _, width = _price_data(spark, root)

@@ -62,3 +62,16 @@ def test_pca_projection_matches_eigen_decomposition(spark):
     got = {r["appid"]: np.array(r["pc"]) for r in embeddings.pca_project(spark, root).collect()}
     for k, v in expected.items():
         assert np.allclose(got[k], v, atol=1e-6)
+
+
+def test_fit_or_load_reuses_the_saved_model(spark, tmp_path):
+    root = H.data_root("odd")
+    path = str(tmp_path / "price_model")
+    first = models.fit_or_load_model(spark, root, path).collect()
+    assert {r["model_status"] for r in first} == {"fitted"}
+    second = models.fit_or_load_model(spark, root, path).collect()
+    assert {r["model_status"] for r in second} == {"loaded"}
+    pick = lambda rows: sorted((r["appid"], r["predicted_band"]) for r in rows)
+    assert pick(first) == pick(second)
+    scored = models.score_new_items(spark, root, path)
+    assert scored.count() == scored.select("appid").distinct().count() > 0

@@ -161,3 +161,23 @@ def test_average_rank_across_range_partitions(spark):
     assert len(got) == 600
     for i, e in expected.items():
         assert got[i] == pytest.approx(e)
+
+
+@pytest.mark.parametrize("partitions", [3, 13, 16])
+@pytest.mark.parametrize("block_rows", [7, 1000])
+def test_nearest_finds_k_for_every_row_under_any_partitioning(spark, partitions, block_rows):
+    rng = np.random.default_rng(3)
+    rows = [(f"k{i:02d}", [float(v) for v in rng.normal(size=4)]) for i in range(40)]
+    df = spark.createDataFrame(rows, "appid string, v array<double>")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        got = neighbors.nearest(df, df, "appid", "v", 3, metric="cosine", exclude_self=True,
+                                block_rows=block_rows).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    per_key = {}
+    for r in got:
+        per_key.setdefault(r["appid"], []).append(r["rank"])
+    assert set(per_key) == {k for k, _ in rows}
+    assert all(sorted(v) == [1, 2, 3] for v in per_key.values())
