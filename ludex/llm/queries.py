@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import language_model, mixing, pii, quality, warc
+from ludex.llm import language_model, mixing, packing, pii, quality, warc
 from ludex.session import scratch_path
 
 
@@ -54,3 +57,13 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
     model = language_model.fit(spark, docs.where(~held_out))
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as pieces of training sequences of up to 2048 tokens.
+
+    The tokenizer file lies in the folder named by the environment variable TOKENIZER_DIR.
+    """
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    return packing.pack(_table(spark, root, "documents"), tokenizer).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -93,14 +93,14 @@ def words(texts: pa.Array, lower: bool = True) -> Words:
     return Words(mix(hashes), np.searchsorted(starts, offsets), starts, ends, data)
 
 
-def pieces(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with at most PIECE bytes of text, or one document."""
+def pieces(batch: pa.RecordBatch, text: str = "text", size: int = PIECE) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with at most ``size`` bytes of text, or one document."""
     if not batch.num_rows:
         return
     offsets, _ = _buffers(batch.column(text))
     i = 0
     while i < batch.num_rows:
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + PIECE, "right")) - 1)
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1)
         yield batch.slice(i, j - i)
         i = j
 
