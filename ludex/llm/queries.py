@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import language_model, mixing, packing, pii, quality, warc
+from ludex.llm import language_id, language_model, mixing, packing, pii, quality, toxicity, warc
 from ludex.session import scratch_path
 
 
@@ -67,3 +67,25 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     return packing.pack(_table(spark, root, "documents"), tokenizer).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def identify_language(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False))
+    return language_id.label(docs, language_id.fit(docs.where(~held_out))).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_model(spark: SparkSession, root: str) -> tuple[toxicity.Network | None, language_id.Languages]:
+    """A classifier learned from the labels of three quarters of the documents."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    learned = F.coalesce(_remainder("doc_id", 4) != 2, F.lit(True))
+    languages = language_id.fit(docs.where(learned))
+    return toxicity.fit(docs, labels.where(learned), languages), languages
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic."""
+    scored = toxicity.score(_table(spark, root, "documents"), *toxicity_model(spark, root))
+    return scored.select("doc_id", F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
