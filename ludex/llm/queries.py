@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import language_id, language_model, mixing, packing, pii, quality, toxicity, warc
+from ludex.llm import language_id, language_model, mixing, near_duplicates, packing, pii, quality, toxicity, warc
 from ludex.session import scratch_path
 
 
@@ -89,3 +89,8 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.score(_table(spark, root, "documents"), *toxicity_model(spark, root))
     return scored.select("doc_id", F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicate texts that every document belongs to."""
+    return near_duplicates.group_near_duplicates(spark, _table(spark, root, "documents"))
