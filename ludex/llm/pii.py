@@ -112,27 +112,25 @@ def trusted_contexts(spark: SparkSession, graph: DataFrame, rounds: int = 3, min
     return best.select("context", (-F.col("best").getField("col2")).alias("rank"))
 
 
-def find_personal_data(spark: SparkSession, docs: DataFrame, keep: tuple[str, ...] = (), **options) -> DataFrame:
-    """``doc_id`` and the columns in ``keep``, with ``strict`` and ``learned`` spans of every row."""
-    text = F.coalesce(docs.text, F.lit(""))
+def find_personal_data(spark: SparkSession, docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), **options) -> DataFrame:
+    """The ``keep`` columns as a struct ``kept``, with the ``strict`` and ``learned`` spans of every row."""
+    bare = lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "value")])
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    loose = F.when(text.rlike("[0-9]"), find_matches(text, LOOSE)).otherwise(none)
-    spans = docs.withColumn("_text", text).withColumn("strict", strict_spans(text)).withColumn("loose", loose)
-    overlaps = lambda m: F.exists("strict", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
-    spans = spans.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", *keep,
-        F.transform("strict", lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "value")], _context(F.col("_text"), s["start"]).alias("context"))).alias("strict"),
-        F.transform(F.filter("loose", lambda m: ~overlaps(m)), lambda m: F.struct(
-            m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"), _context(F.col("_text"), m["start"]).alias("context"))).alias("loose"))
-    spans = persist_table(spark, spans, "pii-spans")
-    seeds = spans.select(F.inline("strict")).select("context", "value", "rank")
-    others = spans.select("row", F.inline("loose")).where("context is not null")
-    contexts = trusted_contexts(spark, seeds.where("context is not null").unionByName(
-        others.select("context", "value", F.lit(None).cast("int").alias("rank"))), **options)
+    texts = docs.select(F.struct(*[docs[c] for c in keep]).alias("kept"), F.coalesce(docs.text, F.lit("")).alias("text"))
+    spans = texts.withColumn("strict", strict_spans(F.col("text"))).withColumn(
+        "loose", F.when(F.col("text").rlike("[0-9]"), find_matches(F.col("text"), LOOSE)).otherwise(none))
+    apart = lambda m: ~F.exists("strict", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+    context = lambda s: _context(F.col("text"), s["start"]).alias("context")
+    spans = persist_table(spark, spans.select(
+        F.monotonically_increasing_id().alias("row"), "kept",
+        F.transform("strict", lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "value")], context(s))).alias("strict"),
+        F.transform(F.filter("loose", apart), lambda m: F.struct(*[m[c].alias(c) for c in ("start", "end", "value")], context(m))).alias("loose")), "pii-spans")
+    seeds = spans.select(F.inline("strict")).where("context is not null").select("context", "value", "rank")
+    others = persist_table(spark, spans.select("row", F.inline("loose")).where("context is not null"), "pii-loose")
+    contexts = trusted_contexts(spark, seeds.unionByName(others.select("context", "value", F.lit(None).cast("int").alias("rank"))), **options)
     learned = others.join(contexts, "context").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "value"))).alias("learned"))
-    bare = lambda s: F.struct(*[s[c].alias(c) for c in ("start", "rank", "end", "value")])
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,value:string>>")
-    return spans.join(learned, "row", "left").select("doc_id", *keep, F.transform("strict", bare).alias("strict"), F.coalesce("learned", empty).alias("learned"))
+    return spans.join(learned, "row", "left").select("kept", F.transform("strict", bare).alias("strict"), F.coalesce("learned", empty).alias("learned"))
 
 
 def span_list(spans: Column) -> Column:

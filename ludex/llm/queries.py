@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import language_id, language_model, mixing, near_duplicates, packing, pii, quality, toxicity, warc
+from ludex.llm import language_id, language_model, mixing, near_duplicates, nearest, packing, pii, quality, toxicity, warc
 from ludex.session import scratch_path
 
 
@@ -37,7 +37,7 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     def count(rank: int) -> Column:
         return F.size(F.filter("strict", lambda s: s["rank"] == rank)).cast("long")
     counts = [count(rank).alias(f"n_{kind}") for rank, kind in enumerate(pii.KINDS)]
-    return found.select("doc_id", *counts, F.sha2(pii.span_list(F.col("strict")), 256).alias("base_sha256"),
+    return found.select("kept.doc_id", *counts, F.sha2(pii.span_list(F.col("strict")), 256).alias("base_sha256"),
                         pii.span_list(F.array_sort(F.concat("strict", "learned"))).alias("spans"), F.size("learned").alias("n_learned"))
 
 
@@ -94,3 +94,8 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicate texts that every document belongs to."""
     return near_duplicates.group_near_duplicates(spark, _table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector."""
+    return nearest.search(spark, _table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
