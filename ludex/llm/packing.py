@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,7 +30,7 @@ from ludex.llm import words as W
 
 #: Text tokenized at once, and tokens packed together, by one task.
 TEXT_BYTES = 12 << 20
-GROUP_TOKENS = 1 << 22
+GROUP_TOKENS = 1 << 23
 
 
 class WordTokenizer:
@@ -38,7 +39,7 @@ class WordTokenizer:
     For tokenizers that never join what white space parts.
     """
 
-    def __init__(self, tokenizer, end_id: int, remembered: int = 1 << 20):
+    def __init__(self, tokenizer, end_id: int, remembered: int = 1 << 21):
         self.tokenizer, self.end_id, self.remembered = tokenizer, end_id, remembered
         self._forget()
 
@@ -74,6 +75,15 @@ class WordTokenizer:
         return ids, begins[np.r_[0, bounds[1:] + np.arange(1, len(texts) + 1)]]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(tokenizer_json: str, end_id: int) -> WordTokenizer:
+    """Kept by the worker process, so that its next task knows the words of the last one."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return WordTokenizer(Tokenizer.from_str(tokenizer_json), end_id)
+
+
 def combinations(lengths: np.ndarray, window: int) -> np.ndarray:
     """Pairs and triples of the given lengths that add up to ``window``, in ascending order, pairs led by 0."""
     there = np.zeros(window + 1, bool)
@@ -162,10 +172,7 @@ def pack(docs: DataFrame, tokenizer_json: str, window: int = 2048, end_id: int =
     names = ["start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenize = WordTokenizer(Tokenizer.from_str(tokenizer_json), end_id)
+        tokenize = word_tokenizer(tokenizer_json, end_id)
         sequence = TaskContext.get().partitionId() << 33
         held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]] = []
 
