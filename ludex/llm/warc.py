@@ -22,10 +22,11 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def base32_of_hex(digest: Column) -> Column:
     """Base32 of a hexadecimal digest whose length is a multiple of five."""
-    def letters(i: Column) -> Column:
-        bits = F.conv(F.substring(digest, i * 5 + 1, F.lit(5)), 16, 10).cast("int")
+    def letters(part: Column) -> Column:
+        bits = F.conv(part, 16, 10).cast("int")
         return F.concat(*[F.substring(F.lit(BASE32), F.shiftright(bits, shift).bitwiseAND(31) + 1, F.lit(1)) for shift in (15, 10, 5, 0)])
-    return F.array_join(F.transform(F.sequence(F.lit(0), (F.length(digest) / 5).cast("int") - 1), letters), "")
+    # The digest is split outside the function, which would work it out anew for every part.
+    return F.array_join(F.transform(F.regexp_extract_all(digest, F.lit("[0-9a-f]{5}"), F.lit(0)), letters), "")
 
 
 def write_archive(pages: DataFrame, path: str, min_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
