@@ -72,7 +72,7 @@ class LabelVocabulary:
                     .where(F.col("label").isNotNull())
                     .groupBy("label").count()
                     .where(F.col("count") >= F.lit(self.min_share * n))
-                    .orderBy("label").limit(int(1 / self.min_share) + 1).collect())
+                    .orderBy("label").collect())
             vocab[kind] = [r["label"] for r in rows]
         return LabelVocabularyModel(vocab)
 

@@ -25,6 +25,23 @@ def rank_tiers(launch: DataFrame, top: int = TOP_TIER, end: int = SECOND_TIER_EN
                          F.when(F.col("rank") <= top, "top").otherwise("rest").alias("tier"), "total")
 
 
+def distinct_reviews(pages: DataFrame) -> DataFrame:
+    """One row per distinct review with the place of its first occurrence."""
+    uniq = pages.select("appid", "page", "reviews").dropDuplicates(["appid", "page"])
+    rows = uniq.select("appid", "page", F.posexplode("reviews").alias("pos", "r"))
+    rows = rows.select(
+        F.col("r.recommendationid").alias("review_id"), "appid", "page", "pos",
+        F.col("r.author.authorid").alias("author_id"),
+        F.col("r.voted_up").alias("is_positive"),
+        F.col("r.weighted_vote_score").try_cast("double").alias("weight"),
+        F.col("r.written_during_early_access").alias("early_access"),
+        F.regexp_replace(F.col("r.review"), r"(?U)^\s+|\s+$", "").alias("text"))
+    fields = ["appid", "page", "pos", "author_id", "is_positive", "weight", "early_access", "text"]
+    return (rows.where(F.col("review_id").isNotNull()).groupBy("review_id")
+            .agg(F.min_by(F.struct(*fields), F.struct("appid", "page", "pos")).alias("_r"))
+            .select("review_id", "_r.*"))
+
+
 def explode_reviews(pages: DataFrame, tiers: DataFrame, top: int = TOP_TIER,
                     top_cap: int = TOP_CAP, other_cap: int = OTHER_CAP) -> DataFrame:
     """One row per distinct review, capped per item in page order.
@@ -37,19 +54,7 @@ def explode_reviews(pages: DataFrame, tiers: DataFrame, top: int = TOP_TIER,
     the shuffle, so an item holding a large share of all pages sends at most
     ``top_cap`` rows per task.
     """
-    uniq = pages.select("appid", "page", "reviews").dropDuplicates(["appid", "page"])
-    rows = uniq.select("appid", "page", F.posexplode("reviews").alias("pos", "r"))
-    rows = rows.select(
-        F.col("r.recommendationid").alias("review_id"), "appid", "page", "pos",
-        F.col("r.author.authorid").alias("author_id"),
-        F.col("r.voted_up").alias("is_positive"),
-        F.col("r.weighted_vote_score").try_cast("double").alias("weight"),
-        F.col("r.written_during_early_access").alias("early_access"),
-        F.regexp_replace(F.col("r.review"), r"(?U)^\s+|\s+$", "").alias("text"))
-    fields = ["appid", "page", "pos", "author_id", "is_positive", "weight", "early_access", "text"]
-    firsts = (rows.where(F.col("review_id").isNotNull()).groupBy("review_id")
-              .agg(F.min_by(F.struct(*fields), F.struct("appid", "page", "pos")).alias("_r"))
-              .select("review_id", "_r.*"))
+    firsts = distinct_reviews(pages)
     w = Window.partitionBy("appid").orderBy("page", "pos")
     limited = firsts.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= max(top_cap, other_cap))
     ranks = tiers.select("appid", "rank")

@@ -44,7 +44,7 @@ FOLD_FROM, FOLD_TO = _fold_table()
 def strip_markup(c) -> Column:
     """Links ('http' and the non-space run after it) and one-line ``[...]``
     spans removed, white space collapsed and trimmed."""
-    x = F.regexp_replace(col_(c), r"(?U)http\S*", "")
+    x = F.regexp_replace(col_(c), r"(?U)http\S+", "")
     x = F.regexp_replace(x, r"\[.*?\]", "")
     x = F.regexp_replace(x, r"(?U)\s+", " ")
     return F.trim(x)
@@ -52,7 +52,7 @@ def strip_markup(c) -> Column:
 
 def fold(c) -> Column:
     """Accents and full-width forms folded, other symbols spaced out, lower-cased."""
-    x = F.translate(col_(c), FOLD_FROM, FOLD_TO)
+    x = F.translate(F.regexp_replace(col_(c), r"\p{M}+", ""), FOLD_FROM, FOLD_TO)
     keep = "".join("\\" + ch if ch in "\\-[]^" else ch for ch in KEPT_PUNCTUATION)
     x = F.regexp_replace(x, rf"(?U)[^\p{{L}}\p{{Nd}}\s{keep}]", " ")
     x = F.regexp_replace(x, r"(?U)\s+", " ")

@@ -96,6 +96,10 @@ def popularity_table(spark: SparkSession, root: str, cat=None, vocab=None) -> Da
             .join(engagement(spark, root), "appid"))
 
 
+#: The columns each model table holds in ``assemble_feature_tables``.
+TABLE_COLUMNS = {"popularity": ("appid", "price", "reviews_30d", "brillo", "v_clip", "engagement")}
+
+
 def assemble_feature_tables(spark: SparkSession, root: str) -> DataFrame:
     """Writes the price and popularity model tables to the shared folder and
     returns both, stacked, in a common column set."""

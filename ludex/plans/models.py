@@ -524,4 +524,6 @@ def score_new_items(spark: SparkSession, root: str, path: str | None = None) ->
     model = PipelineModel.load(os.path.join(path, "pipeline"))
     t, _, _, width = _price_data(spark, root)
     scored = _decode(model, model.transform(t.drop("split")))
-    return scored.select("appid", "price", "predicted_band")
+    # The model knows paid items only; what costs nothing is free by definition.
+    band = F.when(F.col("price") == 0, PRICE_BANDS[0]).otherwise(F.col("predicted_band"))
+    return scored.select("appid", "price", band.alias("predicted_band"))

@@ -112,8 +112,8 @@ def null_profile(spark: SparkSession, root: str, vector: str = "v_clip") -> Data
     keys), so the plan does not grow with the vector width; a dimension's
     nulls are the rows minus its present values."""
     cat = features.stored_catalog(spark, root)
-    pop = features.popularity_table(spark, root, cat)
-    pop = persist_table(spark, pop, "popularity_table")
+    pop = features.popularity_table(spark, root, cat).select(*features.TABLE_COLUMNS["popularity"])
+    pop = persist_table(spark, pop, "popularity_profile")
     types = dict(pop.dtypes)
     parts = []
     for c in pop.columns:

@@ -17,13 +17,13 @@ reviews AS (
   WHERE n <= CASE WHEN rank <= 100 THEN 1000 ELSE 10 END
 ),
 stripped AS (
-  SELECT review_id, trim(regexp_replace(regexp_replace(regexp_replace(text, 'http[^\t\n\x{0B}\f\r\x{85}\p{Z}]*', '', 'g'),
+  SELECT review_id, trim(regexp_replace(regexp_replace(regexp_replace(text, 'http[^\t\n\x{0B}\f\r\x{85}\p{Z}]+', '', 'g'),
            '\[[^\n\r\x{85}\x{2028}\x{2029}]*?\]', '', 'g'), '[\t\n\x{0B}\f\r\x{85}\p{Z}]+', ' ', 'g')) AS stripped
   FROM reviews
 ),
 folded AS (
   SELECT review_id, stripped,
-         lower(trim(regexp_replace(regexp_replace(translate(strip_accents(stripped), '！＂＃＄％＆＇（）＊＋，－．／０１２３４５６７８９：；＜＝＞？＠ＡＢＣＤＥＦＧＨＩＪＫＬＭＮＯＰＱＲＳＴＵＶＷＸＹＺ［＼］＾＿｀ａｂｃｄｅｆｇｈｉｊｋｌｍｎｏｐｑｒｓｔｕｖｗｘｙｚ｛｜｝～', '!"#$%&''()*+,-./0123456789:;<=>?@ABCDEFGHIJKLMNOPQRSTUVWXYZ[\]^_`abcdefghijklmnopqrstuvwxyz{|}~'),
+         lower(trim(regexp_replace(regexp_replace(translate(strip_accents(regexp_replace(stripped, '\p{M}+', '', 'g')), '！＂＃＄％＆＇（）＊＋，－．／０１２３４５６７８９：；＜＝＞？＠ＡＢＣＤＥＦＧＨＩＪＫＬＭＮＯＰＱＲＳＴＵＶＷＸＹＺ［＼］＾＿｀ａｂｃｄｅｆｇｈｉｊｋｌｍｎｏｐｑｒｓｔｕｖｗｘｙｚ｛｜｝～', '!"#$%&''()*+,-./0123456789:;<=>?@ABCDEFGHIJKLMNOPQRSTUVWXYZ[\]^_`abcdefghijklmnopqrstuvwxyz{|}~'),
            '[^\p{L}\p{Nd}\t\n\x{0B}\f\r\x{85}\p{Z}.,!?"''()$%;\-&/]', ' ', 'g'), '[\t\n\x{0B}\f\r\x{85}\p{Z}]+', ' ', 'g'))) AS folded
   FROM stripped
 ),

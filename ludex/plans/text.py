@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import language, text, topics
+from ludex.operators.reviews import distinct_reviews
 from ludex.plans.reviews import explode_reviews
 from ludex.plans.store import persist_table
 from ludex.sources.files import write_csv
@@ -33,8 +34,8 @@ def detect_review_language(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_reviews(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
-    """Distinct reviews in one language with stripped and folded text."""
-    r = _reviews(spark, root)
+    """All distinct reviews in one language with stripped and folded text."""
+    r = persist_table(spark, distinct_reviews(load(spark, root, "review_pages")), "distinct_reviews")
     cols = ["review_id", "appid", "author_id", "is_positive", "weight", "early_access"]
     sf = text.strip_and_fold(r, keep=cols)
     langs = language.detect(language_model(spark, root), sf, "stripped", keep=cols + ["stripped", "folded"])

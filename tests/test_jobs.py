@@ -102,7 +102,8 @@ def test_confusion_is_zero_filled_in_band_order(spark):
 
 def test_null_profile_against_pandas(spark):
     root = H.data_root(ROOT)
-    pop = features.popularity_table(spark, root, features.stored_catalog(spark, root)).toPandas()
+    pop = features.popularity_table(spark, root, features.stored_catalog(spark, root)).select(
+        *features.TABLE_COLUMNS["popularity"]).toPandas()
     got = {r["column"]: (r["nulls"], r["pct"]) for r in profiles.null_profile(spark, root).collect()}
     n = len(pop)
     for c in pop.columns:
@@ -122,8 +123,9 @@ def test_clean_reviews_matches_joined_steps(spark):
     root = H.data_root(ROOT)
     from ludex.operators import language, text
     from ludex.plans import text as text_jobs
-    from ludex.plans.reviews import explode_reviews
-    r = explode_reviews(spark, root)
+    from ludex.operators.reviews import distinct_reviews
+    from ludex.sources.tables import load
+    r = distinct_reviews(load(spark, root, "review_pages"))
     sf = text.strip_and_fold(r)
     langs = language.detect(text_jobs.language_model(spark, root), sf, "stripped")
     cols = ["review_id", "appid", "author_id", "is_positive", "weight", "early_access", "stripped", "folded",
