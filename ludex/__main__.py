@@ -4,7 +4,8 @@ Runs one registered job over the raw tables in ``ROOT`` (any Hadoop URI) and
 writes its result to ``OUTPUT``.  ``python -m ludex --list`` prints the jobs.
 Cluster settings (master, executors, ``spark.checkpoint.dir``) come from
 ``spark-submit`` as usual; the runner only adds the settings in
-``ludex.session.RECOMMENDED_CONF`` that are not already set.
+``ludex.session.RECOMMENDED_CONF`` that are not already set.  ``--set`` passes
+a job's own options, such as the folder in which it keeps its state.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?", help="folder holding the raw Parquet tables")
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json", "noop"))
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job, e.g. state_dir=PATH")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
 
@@ -42,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
                 spark.conf.set(key, value)
             except Exception:
                 pass  # static settings can only come from spark-submit
-    result = QUERIES[args.job](spark, args.root)
+    result = QUERIES[args.job](spark, args.root, **dict(option.split("=", 1) for option in args.set))
     writer = result.write.mode("overwrite").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", True)

@@ -1,7 +1,7 @@
 """Distribution functions used on aggregated statistics (a few values each).
 
-The normal distribution comes from the standard library; Student's t uses
-the regularised incomplete beta function evaluated by a continued fraction.
+The normal distribution comes from the standard library; tails of Student's t
+are integrated numerically.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
+import numpy as np
+
 _NORMAL = NormalDist()
 
 
@@ -20,52 +22,21 @@ def normal_ppf(p: float) -> float:
     return _NORMAL.inv_cdf(p)
 
 
-def _beta_cf(a: float, b: float, x: float, iters: int = 300, eps: float = 1e-15) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
-
-
 def t_two_sided_p(t: float | None, dof: float | None) -> float | None:
     """Two-sided p-value of Student's t with ``dof`` degrees of freedom."""
     if t is None or dof is None or dof <= 0 or (isinstance(t, float) and math.isnan(t)):
         return None
     if math.isinf(t):
         return 0.0
-    return betainc(dof / 2.0, 0.5, dof / (dof + t * t))
+    # With t = sqrt(dof) / tan(angle) both tails together are the integral of sin(angle) ** (dof - 1) up to ``end``.
+    end = math.atan2(math.sqrt(dof), abs(t))
+    # Ever shorter pieces towards the end, where the integrand is steep for many degrees of freedom.
+    cuts = np.append(end * (1 - 0.5 ** np.arange(40)), end)
+    nodes, weights = np.polynomial.legendre.leggauss(16)
+    half = np.diff(cuts)[:, None] / 2
+    angle = cuts[:-1, None] + half * (1 + nodes)
+    scale = math.log(2) + math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2) - math.lgamma(0.5)
+    return min(1.0, float((weights * half * np.exp(scale + (dof - 1) * np.log(np.sin(angle)))).sum()))
 
 
 def chi2_2dof_sf(k2: float) -> float:

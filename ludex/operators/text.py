@@ -162,26 +162,26 @@ def count_vectorize(folded: DataFrame, text: str = "folded", min_df: int = 5, ma
     return counts.join(F.broadcast(vocab), "term").select("review_id", "term", "count")
 
 
-def tfidf(counts: DataFrame) -> DataFrame:
+def tfidf(counts: DataFrame, reviews: DataFrame) -> DataFrame:
     """Smoothed IDF weights, L2-normalised per review.
 
-    Document frequencies and the review count come from the count table
-    itself; both are aggregates joined back (the per-term table is bounded
-    by the vocabulary).
+    All ``reviews`` count towards the IDF, also those without a kept term.
+    Document frequencies come from the count table; their table is bounded by
+    the vocabulary, so it is sent to every task.
     """
-    n = counts.agg(F.countDistinct("review_id").alias("_n"))
+    n = reviews.agg(F.count(F.lit(1)).alias("_n"))
     df_ = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = df_.crossJoin(F.broadcast(n)).select(
         "term", (F.log((1 + F.col("_n")) / (1 + F.col("df"))) + 1).alias("idf"))
-    raw = counts.join(idf, "term").select("review_id", "term", (F.col("count") * F.col("idf")).alias("raw"))
+    raw = counts.join(F.broadcast(idf), "term").select("review_id", "term", (F.col("count") * F.col("idf")).alias("raw"))
     w = Window.partitionBy("review_id")
     return raw.select("review_id", "term", (F.col("raw") / F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(w))).alias("weight"))
 
 
 def distinctive_terms(weights: DataFrame, verdicts: DataFrame, top: int = 100) -> DataFrame:
-    """Mean weight difference of positive minus negative reviews per term."""
+    """Mean weight difference of positive minus negative reviews per term, over all reviews."""
     j = weights.join(verdicts.select("review_id", "is_positive"), "review_id")
-    n = j.select("review_id", "is_positive").distinct().agg(
+    n = verdicts.agg(
         F.count(F.when(F.col("is_positive"), 1)).alias("_np"),
         F.count(F.when(~F.col("is_positive"), 1)).alias("_nn"))
     sums = j.groupBy("term").agg(F.sum(F.when(F.col("is_positive"), F.col("weight")).otherwise(0.0)).alias("_sp"),

@@ -3,7 +3,7 @@ label flags and creator histories."""
 
 from __future__ import annotations
 
-import uuid
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from ludex.operators import history, ingest, labels, launch
 from ludex.plans.store import persist_table
 from ludex.session import scratch_path
 from ludex.sources.tables import load, table_path
+from ludex.streaming.ingest import committed_versions, current_catalog, ingest_until_caught_up
+from ludex.streaming.reviews import update_totals
 
 
 def parsed_details(spark: SparkSession, root: str) -> DataFrame:
@@ -31,8 +33,9 @@ def ingest_app_details(spark: SparkSession, root: str, catalog_path: str | None
     written again), accepted rows upserted into the catalogue table by appid
     (latest fetch wins) and the catalogue written as Parquet.
 
-    ``catalog_path`` may hold an earlier catalogue version; the merged table
-    is written next to it as a new version folder.
+    ``catalog_path`` holds one folder per version; the latest finished one is
+    merged with the accepted rows and written as the next.  Without it, and
+    without ``quarantine_path``, the tables go to fresh shared folders.
     """
     parsed = persist_table(spark, parsed_details(spark, root), "parsed_details")
     qpath = quarantine_path or scratch_path(spark, "quarantine")
@@ -42,10 +45,12 @@ def ingest_app_details(spark: SparkSession, root: str, catalog_path: str | None
     rejects.write.mode("append").parquet(qpath)
     accepted = parsed.where(F.col("reject_reason").isNull()).select(*ingest.CATALOG_COLUMNS, "fetch_id")
     latest = ingest.latest_per_key(accepted, "appid", ["fetched_at", "fetch_id"])
-    if catalog_path and _exists(spark, catalog_path):
-        latest = ingest.upsert_latest(spark.read.parquet(catalog_path), latest)
-    target = scratch_path(spark, "catalog") if not catalog_path else catalog_path.rstrip("/") + "-" + uuid.uuid4().hex[:8]
-    stored = persist_table(spark, latest, "catalog", path=target)
+    catalog_path = catalog_path or scratch_path(spark, "catalog")
+    versions = committed_versions(spark, catalog_path)
+    if versions:
+        latest = ingest.upsert_latest(current_catalog(spark, catalog_path), latest)
+    version = versions[-1] + 1 if versions else 0
+    stored = persist_table(spark, latest, "catalog", path=os.path.join(catalog_path, f"batch={version}"))
     return stored.select(*ingest.CATALOG_COLUMNS)
 
 
@@ -58,10 +63,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def incremental_catalog_ingest(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Streaming ingest of the item-detail responses until caught up; rerunning
     with the same ``state_dir`` resumes from its checkpoint."""
-    from ludex.streaming.ingest import ingest_until_caught_up
     return ingest_until_caught_up(spark, table_path(root, "app_details"), state_dir or scratch_path(spark, "catalog_stream"))
 
 
+def incremental_review_totals(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Review totals per item from all pages landed so far; rerunning with the
+    same ``state_dir`` reads only new files."""
+    return update_totals(spark, table_path(root, "review_pages"), state_dir or scratch_path(spark, "review_totals"))
+
+
 def quarantine_app_details(spark: SparkSession, root: str) -> DataFrame:
     return ingest.quarantine(parsed_details(spark, root))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.catalog import price_band
 from ludex.operators import history, labels, launch, videos
-from ludex.plans.catalog import catalog
+from ludex.plans.catalog import catalog, mutual_fill_history
 from ludex.plans.store import persist_table, stored_once
 from ludex.sources.tables import load
 
@@ -114,3 +114,21 @@ def assemble_feature_tables(spark: SparkSession, root: str) -> DataFrame:
                    F.lit(None).cast("string").alias("price_band"), "reviews_30d", "brillo", "v_clip",
                    "engagement")
     return p.unionByName(q)
+
+
+def popularity_model_table(spark: SparkSession, root: str) -> DataFrame:
+    """The popularity table ready for training: one history and one video measure,
+    all label flags in one array, and 0 for missing numbers."""
+    cat = stored_catalog(spark, root)
+    vocab = labels.LabelVocabulary().fit(cat)
+    slots = videos.video_slots(videos.normalize_video_lists(load(spark, root, "video_lists")))
+    comments = slots.select("appid", sum((F.col(f"comments_{i}") for i in range(2, videos.SLOTS + 1)), F.col("comments_1")).alias("comments_total"))
+    table = (popularity_table(spark, root, cat, vocab).drop("pub_prior_ema")
+             .join(mutual_fill_history(spark, root).select("appid", "pub_prior_ema"), "appid").join(comments, "appid"))
+
+    def number(name: str, kind: str) -> F.Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+    flags = F.array(*[F.col(f"`{column}`") for _, _, column in vocab.flag_columns()]).cast("array<int>")
+    return table.select("appid", number("description_len", "int"), number("price", "double"), number("num_languages", "int"),
+                        number("release_year", "int"), flags.alias("flags"), number("pub_prior_ema", "double"),
+                        number("comments_total", "long"), number("brillo", "double"), "v_clip", number("reviews_30d", "long"))

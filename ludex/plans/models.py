@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ludex.functions.catalog import PRICE_BANDS
 from ludex.operators import metrics, neighbors, scaling, splits
 from ludex.plans import modeling, text as text_jobs
+from ludex.plans.reviews import explode_reviews
 from ludex.plans.store import persist_table
 from ludex.session import checkpoint_dir
 
@@ -366,9 +367,10 @@ def price_mlp_classify(spark: SparkSession, root: str, hidden=(64, 32)) -> DataF
     return scored.select("appid", "price_band", "predicted_band")
 
 
-def _term_vectors(spark, root, weights: DataFrame, value: str) -> DataFrame:
-    """Sparse vectors per review from a long (review_id, term, value) table;
-    the term index is the vocabulary (bounded by the vectoriser) broadcast."""
+def _verdict_vectors(spark, root, weights: DataFrame, value: str) -> DataFrame:
+    """Every review with its verdict, split and sparse vector from a long
+    (review_id, term, value) table; without a term the vector is all zero.
+    The term index is the vocabulary (bounded by the vectoriser) broadcast."""
     vocab = weights.select("term").distinct().orderBy("term")
     vocab = vocab.withColumn("_i", F.row_number().over(Window.orderBy("term")) - 1)
     size = vocab.count()
@@ -380,18 +382,15 @@ def _term_vectors(spark, root, weights: DataFrame, value: str) -> DataFrame:
     def to_sparse(entries):
         return SparseVector(size, [e[0] for e in entries], [e[1] for e in entries])
 
-    return grouped.select("review_id", to_sparse("_e").alias("features"))
-
-
-def _verdict_split(spark, root, vectors: DataFrame) -> DataFrame:
-    from ludex.plans.reviews import explode_reviews
-    v = explode_reviews(spark, root).select("review_id", F.col("is_positive").cast("double").alias("label"))
-    return vectors.join(v, "review_id").withColumn("split", splits.hash_split(F.col("review_id")))
+    reviews = explode_reviews(spark, root).select("review_id", F.col("is_positive").cast("double").alias("label"))
+    entries = F.coalesce("_e", F.array().cast(grouped.schema["_e"].dataType))
+    return reviews.join(grouped, "review_id", "left").select(
+        "review_id", "label", to_sparse(entries).alias("features"), splits.hash_split(F.col("review_id")).alias("split"))
 
 
 def sentiment_logistic(spark: SparkSession, root: str) -> DataFrame:
     w = persist_table(spark, text_jobs.tfidf_weights(spark, root), "tfidf")
-    df = _verdict_split(spark, root, _term_vectors(spark, root, w, "weight"))
+    df = _verdict_vectors(spark, root, w, "weight")
     train = splits.balanced_weights(df.where(F.col("split") == "train"), "label")
     # TF-IDF rows are already L2-normalised; standardising would blow up rare terms.
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100, regParam=0.001,
@@ -404,7 +403,7 @@ def sentiment_logistic(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     c = persist_table(spark, text_jobs.count_vectorize(spark, root), "term_counts")
-    df = _verdict_split(spark, root, _term_vectors(spark, root, c, "count"))
+    df = _verdict_vectors(spark, root, c, "count")
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="complement", smoothing=1.0)
     model = nb.fit(df.where(F.col("split") == "train"))
     out = model.transform(df.where(F.col("split") == "test"))

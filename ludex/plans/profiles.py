@@ -363,36 +363,38 @@ def distribution_curves(spark: SparkSession, root: str, points: int = 99, grid:
 
     Q-Q: the sample percentiles at ``points`` equally spaced probabilities
     against the standard normal quantiles.  Density: a binned kernel estimate
-    (Silverman bandwidth) from a ``bins``-bucket histogram that Spark counts;
-    only the histogram reaches the driver.  The input is stored once, as it
-    is read four times.
+    (Silverman bandwidth) on the logarithm of the distance from the smallest
+    value, as both columns have long tails, given as density of the value
+    itself.  Spark counts the ``bins``-bucket histogram; only that reaches the
+    driver.  The input is stored once, as it is read four times.
     """
     df = features.stored_catalog_with_target(spark, root)
     probs = [(i + 0.5) / points for i in range(points)]
     rows = []
     for c in PROFILED:
         x = stats.num(c)
-        s = df.agg(F.count(x).alias("n"), F.avg(x).alias("m"), F.stddev_samp(x).alias("sd"),
-                   F.min(x).alias("lo"), F.max(x).alias("hi"),
+        s = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
                    stats.percentile_array(x, probs).alias("q"),
                    stats.percentile_array(x, (0.25, 0.75)).alias("iqr")).first()
         if not s["n"]:
             continue
         for p, qv in zip(probs, s["q"]):
             rows.append((c, "qq", float(normal_ppf(p)), float(qv)))
-        lo, hi, n = float(s["lo"]), float(s["hi"]), int(s["n"])
-        width = (hi - lo) / bins if hi > lo else 1.0
-        hist = (df.select(x.alias("x")).where(F.col("x").isNotNull())
-                .groupBy(F.least(F.floor((F.col("x") - lo) / width), F.lit(bins - 1)).alias("b"))
+        lo, n = float(s["lo"]), int(s["n"])
+        top = math.log1p(float(s["hi"]) - lo)
+        width = top / bins if top > 0 else 1.0
+        hist = (df.select(F.log1p(x - lo).alias("z")).where(F.col("z").isNotNull())
+                .groupBy(F.least(F.floor(F.col("z") / width), F.lit(bins - 1)).alias("b"))
                 .agg(F.count(F.lit(1)).alias("k")).collect())
-        centers = np.array([lo + (r["b"] + 0.5) * width for r in hist])
+        centers = np.array([(r["b"] + 0.5) * width for r in hist])
         counts = np.array([r["k"] for r in hist], dtype=float)
-        sd = float(s["sd"] or 0.0)
-        iqr = float(s["iqr"][1] - s["iqr"][0])
+        sd = math.sqrt(np.average((centers - np.average(centers, weights=counts)) ** 2, weights=counts))
+        iqr = math.log1p(s["iqr"][1] - lo) - math.log1p(s["iqr"][0] - lo)
         spread = min(sd, iqr / 1.34) if iqr > 0 else sd
-        h = 0.9 * spread * n ** (-0.2) if spread > 0 else width
-        xs = np.linspace(lo, hi, grid)
-        dens = (counts[None, :] * np.exp(-0.5 * ((xs[:, None] - centers[None, :]) / h) ** 2)).sum(axis=1)
-        dens = dens / (n * h * math.sqrt(2 * math.pi))
-        rows.extend((c, "density", float(a), float(b)) for a, b in zip(xs, dens))
+        h = max(0.9 * spread * n ** (-0.2), width)
+        zs = np.linspace(0, top + 4 * h, grid)[:, None]
+        # What the kernel would spread below the smallest value is folded back above it.
+        kernel = np.exp(-0.5 * ((zs - centers) / h) ** 2) + np.exp(-0.5 * ((zs + centers) / h) ** 2)
+        dens = kernel @ counts / (n * h * math.sqrt(2 * math.pi)) / np.exp(zs[:, 0])
+        rows.extend((c, "density", float(lo + a), float(b)) for a, b in zip(np.expm1(zs[:, 0]), dens))
     return spark.createDataFrame(rows, "column string, curve string, x double, y double")

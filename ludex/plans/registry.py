@@ -1,6 +1,6 @@
 """Name -> job table used by the command-line runner and the tests."""
 
-from ludex.plans import catalog, embeddings, evaluation, features, media, modeling, models, profiles, reviews, text
+from ludex.plans import audits, catalog, embeddings, evaluation, features, media, modeling, models, profiles, reviews, text
 
 QUERIES = {
     "ingest_app_details": catalog.ingest_app_details,
@@ -107,4 +107,10 @@ QUERIES = {
     "confusion_matrix": evaluation.confusion_matrix,
     "classification_metrics": evaluation.classification_metrics,
     "model_leaderboard": evaluation.model_leaderboard,
+    "price_history_changes": audits.price_history_changes,
+    "review_author_activity": audits.review_author_activity,
+    "listing_batch_overlap": audits.listing_batch_overlap,
+    "pending_fetches": audits.pending_fetches,
+    "incremental_review_totals": catalog.incremental_review_totals,
+    "popularity_model_table": features.popularity_model_table,
 }

@@ -12,13 +12,13 @@ vocab AS (
   ORDER BY tf DESC, term LIMIT 5000
 )
 , cv AS (SELECT review_id, term, count FROM counts WHERE term IN (SELECT term FROM vocab)),
-idf AS (SELECT term, ln((1 + (SELECT count(DISTINCT review_id) FROM cv)) / (1 + count(*))) + 1 AS idf FROM cv GROUP BY term),
+idf AS (SELECT term, ln((1 + (SELECT count(*) FROM folded)) / (1 + count(*))) + 1 AS idf FROM cv GROUP BY term),
 raw AS (SELECT cv.review_id, cv.term, cv.count * idf.idf AS raw FROM cv JOIN idf USING (term)),
 tfidf AS (SELECT review_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_id)) AS weight FROM raw)
 
 , j AS (SELECT t.*, r.is_positive FROM tfidf t JOIN reviews r USING (review_id)),
 n AS (SELECT count(*) FILTER (WHERE is_positive) AS np, count(*) FILTER (WHERE NOT is_positive) AS nn
-      FROM (SELECT DISTINCT review_id, is_positive FROM j)),
+      FROM reviews),
 d AS (
   SELECT term, coalesce(sum(weight) FILTER (WHERE is_positive) / nullif(any_value(np), 0), 0)
              - coalesce(sum(weight) FILTER (WHERE NOT is_positive) / nullif(any_value(nn), 0), 0) AS diff

@@ -73,12 +73,13 @@ def count_vectorize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
-    return text.tfidf(count_vectorize(spark, root))
+    folded = text.strip_and_fold(_reviews(spark, root))
+    return text.tfidf(text.count_vectorize(folded), folded)
 
 
 def distinctive_terms(spark: SparkSession, root: str) -> DataFrame:
     r = _reviews(spark, root)
-    weights = text.tfidf(text.count_vectorize(text.strip_and_fold(r)))
+    weights = text.tfidf(text.count_vectorize(text.strip_and_fold(r)), r)
     return text.distinctive_terms(weights, r)
 
 

@@ -7,8 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs assume: UTC wall clock, adaptive execution with skew
-# handling, and a broadcast threshold that only admits small build sides.
+# Settings the jobs assume: UTC wall clock, and adaptive execution with skew
+# handling.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

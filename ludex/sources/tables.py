@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_TABLES = (
-    "app_listings", "app_details", "review_histograms", "review_pages",
+    "app_listings", "app_details", "review_histograms", "review_pages", "launch_review_pages",
     "video_searches", "video_lists", "image_vectors", "cover_bitmaps",
     "word_lexicon", "language_samples",
 )
