@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.operators import metrics
+from ludex.functions.catalog import PRICE_BANDS
+from ludex.operators import metrics, splits
 from ludex.plans import modeling, models
 from ludex.plans.reviews import explode_reviews
 from ludex.plans.store import stored_once
@@ -31,7 +32,7 @@ def _popularity_predictions(spark: SparkSession, root: str) -> DataFrame:
     fitted = _fit_all(spark, root, (("linear", models.popularity_linear_regression),
                                     ("knn", models.popularity_knn_regress),
                                     ("boosted_trees", models.popularity_boosted_trees),
-                                    ("tweedie", models.popularity_tweedie)))
+                                    ("tweedie", models.popularity_tweedie), ("fusion", models.popularity_fusion)))
     parts += [df.select(F.lit(name).alias("model"), "appid", "prediction") for name, df in fitted]
     out = parts[0]
     for p in parts[1:]:
@@ -51,7 +52,10 @@ def _price_predictions(spark: SparkSession, root: str) -> DataFrame:
     fitted = _fit_all(spark, root, (("knn", models.price_knn_classify), ("logistic", models.price_logistic),
                                     ("boosted_trees", models.price_boosted_classify),
                                     ("mlp", models.price_mlp_classify)))
-    parts += [df.select(F.lit(name).alias("model"), "appid", "predicted_band") for name, df in fitted]
+    # A model of paid bands only gives no row to free items; they are free by definition.
+    test = _price_truth(spark, root).select("appid")
+    parts += [test.join(df, "appid", "left").select(F.lit(name).alias("model"), "appid", F.coalesce("predicted_band", F.lit(PRICE_BANDS[0])).alias("predicted_band"))
+              for name, df in fitted]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -90,7 +94,10 @@ def _sentiment_predictions(spark: SparkSession, root: str) -> DataFrame:
     parts = [df.select(F.lit(name).alias("model"), "review_id",
                        F.when(F.col("prediction"), "positive").otherwise("negative").alias("predicted"))
              for name, df in fitted]
-    return parts[0].unionByName(parts[1])
+    reviews = explode_reviews(spark, root).select("review_id", "is_positive", splits.hash_split(F.col("review_id")).alias("split"))
+    commonest = reviews.where("split = 'train'").agg(F.avg(F.col("is_positive").cast("int")) >= 0.5).first()[0]
+    baseline = reviews.where("split = 'test'").select(F.lit("mode").alias("model"), "review_id", F.lit("positive" if commonest else "negative").alias("predicted"))
+    return parts[0].unionByName(parts[1]).unionByName(baseline)
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludex.operators import language
-from ludex.plans import embeddings, models
+from ludex.plans import embeddings, evaluation, models
 from ludex.plans.reviews import explode_reviews
 from ludex.sources.tables import load
 from tests import helpers as H
@@ -75,3 +75,13 @@ def test_fit_or_load_reuses_the_saved_model(spark, tmp_path):
     assert pick(first) == pick(second)
     scored = models.score_new_items(spark, root, path)
     assert scored.count() == scored.select("appid").distinct().count() > 0
+
+
+def test_all_models_of_a_task_are_scored_on_the_same_rows(spark):
+    root = H.data_root("sf0.001")
+    board = evaluation.model_leaderboard(spark, root)
+    assert {r.task: r.n for r in board.groupBy("task").agg(F.countDistinct("model").alias("n")).collect()} == {
+        "popularity": 7, "price": 5, "sentiment": 3}
+    for predictions in (evaluation.popularity_predictions(spark, root), evaluation.price_predictions(spark, root)):
+        rows = predictions.groupBy("model").agg(F.sort_array(F.collect_list("appid")).alias("ids"))
+        assert rows.select("ids").distinct().count() == 1
