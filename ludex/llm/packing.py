@@ -36,11 +36,18 @@ GROUP_TOKENS = 1 << 23
 class WordTokenizer:
     """Tokenizes texts by their distinct words, of which it remembers the latest ``remembered``.
 
-    For tokenizers that never join what white space parts.
+    For tokenizers that never join what white space parts and, if they mark the
+    ends of words, never join letters and the punctuation behind them.
     """
 
+    #: Words by their number of runs: letters only, and letters with punctuation behind them.
+    FORMS = {1: r"^\p{L}+$", 2: r"^\p{L}+[.,:;!?)]+$"}
+
     def __init__(self, tokenizer, end_id: int, remembered: int = 1 << 21):
         self.tokenizer, self.end_id, self.remembered = tokenizer, end_id, remembered
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -48,19 +55,41 @@ class WordTokenizer:
         self.known = pa.array([" "], pa.large_string())
         self.size, self.ids = np.ones(1, np.int64), np.array([self.end_id], np.uint32)
 
+    def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and the ids of all in a row."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(map(len, found), np.int64, len(found)), np.fromiter(chain.from_iterable(found), np.uint32)
+
+    def _in_rows(self, words: list[str], runs: int, row: int = 50) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for words of ``runs`` runs of letters or punctuation, ``row`` of them as one text, which takes half the time.
+
+        Each run has at least one id that ends a word, so as many of those as
+        runs means that they part the runs.  Other rows are tokenized one by one.
+        """
+        rows = [words[i: i + row] for i in range(0, len(words), row)]
+        for own, found in zip(rows, self.tokenizer.encode_batch_fast([" ".join(r) for r in rows], add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            yield (np.diff(ends[runs - 1:: runs], prepend=0), ids) if len(ends) == runs * len(own) else self._one_by_one(own)
+
     def _learn(self, distinct: pa.Array) -> np.ndarray:
         """Places of the words among the known ones."""
         if len(self.known) > self.remembered:
             self._forget()
-        new = distinct.filter(pc.is_null(pc.index_in(distinct, value_set=self.known)))
-        sizes, flat = [self.size], [self.ids]
-        for i in range(0, len(new), 20_000):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new[i: i + 20_000].to_pylist(), add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            flat.append(np.fromiter(chain.from_iterable(found), np.uint32))
-        self.known = pa.concat_arrays([self.known, new])
-        self.size, self.ids = np.concatenate(sizes), np.concatenate(flat)
-        return pc.index_in(distinct, value_set=self.known).to_numpy().astype(np.int64)
+        place = pc.fill_null(pc.index_in(distinct, value_set=self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        words = distinct.take(pa.array(new))
+        runs = sum(pc.match_substring_regex(words, form).to_numpy(zero_copy_only=False) * n for n, form in self.FORMS.items())
+        coded, order = [(self.size, self.ids)], [np.flatnonzero(runs == n) for n in (0, *self.FORMS)]
+        for n, alike in enumerate(order):
+            for i in range(0, len(alike), 20_000):
+                some = words.take(pa.array(alike[i: i + 20_000])).to_pylist()
+                coded += self._in_rows(some, n) if n else [self._one_by_one(some)]
+        order = np.concatenate(order)
+        place[new[order]] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, words.take(pa.array(order))])
+        self.size, self.ids = (np.concatenate(part) for part in zip(*coded))
+        return place
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin and end."""
