@@ -54,8 +54,6 @@ def detect(model: PipelineModel, df: DataFrame, text: str, key: str = "review_id
     cols = list(keep) if keep else [key]
     labels = model.stages[5].labels
     prepared = df.select(*cols, letters_only(text).alias("_letters"), F.lit("").alias("lang"))
-    scored = model.transform(prepared.where(F.col("_letters") != ""))
-    decode = IndexToString(inputCol="_pred", outputCol="language", labels=labels)
-    known = decode.transform(scored).select(*cols, "language")
-    empty = prepared.where(F.col("_letters") == "").select(*cols, F.lit(UNKNOWN).alias("language"))
-    return known.unionByName(empty)
+    decode = IndexToString(inputCol="_pred", outputCol="_language", labels=labels)
+    language = F.when(F.col("_letters") == "", UNKNOWN).otherwise(F.col("_language"))
+    return decode.transform(model.transform(prepared)).select(*cols, language.alias("language"))

@@ -26,9 +26,12 @@ def rank_tiers(launch: DataFrame, top: int = TOP_TIER, end: int = SECOND_TIER_EN
 
 
 def distinct_reviews(pages: DataFrame) -> DataFrame:
-    """One row per distinct review with the place of its first occurrence."""
-    uniq = pages.select("appid", "page", "reviews").dropDuplicates(["appid", "page"])
-    rows = uniq.select("appid", "page", F.posexplode("reviews").alias("pos", "r"))
+    """One row per distinct review with the place of its first occurrence.
+
+    Repeated pages hold the same reviews, so keeping each review id once also
+    removes them, and the texts are shuffled a single time.
+    """
+    rows = pages.select("appid", "page", F.posexplode("reviews").alias("pos", "r"))
     rows = rows.select(
         F.col("r.recommendationid").alias("review_id"), "appid", "page", "pos",
         F.col("r.author.authorid").alias("author_id"),

@@ -28,7 +28,7 @@ from ludex.functions.catalog import PRICE_BANDS
 from ludex.operators import metrics, neighbors, scaling, splits
 from ludex.plans import modeling, text as text_jobs
 from ludex.plans.reviews import explode_reviews
-from ludex.plans.store import persist_table
+from ludex.plans.store import input_version, persist_table
 from ludex.session import checkpoint_dir
 
 POP_FEATURES = ["price", "description_len", "num_languages", "release_year",
@@ -456,9 +456,9 @@ def _model_root(spark: SparkSession) -> str:
 
 
 def _default_model_path(spark: SparkSession, root: str, cols, width: int) -> str:
-    """Default home of the served model: one folder per input and feature
-    set, so a model is only reused for the data it was fitted on."""
-    digest = hashlib.sha1(json.dumps([root, list(cols), width]).encode("utf-8")).hexdigest()[:16]
+    """Default home of the served model: one folder per version of the input and
+    feature set, so a model is only reused for the data it was fitted on."""
+    digest = hashlib.sha1(json.dumps([root, input_version(spark, root), list(cols), width]).encode("utf-8")).hexdigest()[:16]
     return os.path.join(_model_root(spark), f"price_logistic-{digest}")
 
 

@@ -8,6 +8,7 @@ lineage for the steps that follow.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludex.session import scratch_path
 
@@ -19,14 +20,25 @@ def persist_table(spark: SparkSession, df: DataFrame, name: str, path: str | Non
     return spark.read.parquet(target)
 
 
+def input_version(spark: SparkSession, root: str) -> str:
+    """Changes whenever a Parquet file below ``root`` is added, removed or rewritten.
+
+    Only the files' listing is read, never their content.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load(root).select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    found = files.agg(F.count("*").alias("n"), F.bit_xor("file").alias("files")).first()
+    return f"{found.n}-{found.files}"
+
+
 _STORED: dict = {}
 
 
 def stored_once(spark: SparkSession, root: str, name: str, build) -> DataFrame:
-    """A table built by ``build()`` and written once per application and input
-    folder; later calls read the stored copy.  Splits and shared model tables
-    go through here so every model of a task sees the same stored rows."""
-    key = (spark.sparkContext.applicationId, root, name)
+    """A table built by ``build()`` and written once per application and version
+    of the input; later calls read the stored copy.  Splits and shared model
+    tables go through here so every model of a task sees the same stored rows."""
+    key = (spark.sparkContext.applicationId, root, input_version(spark, root), name)
     path = _STORED.get(key)
     if path is None:
         path = scratch_path(spark, name)

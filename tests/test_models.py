@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludex.operators import language
-from ludex.plans import embeddings, evaluation, models
+from ludex.plans import embeddings, evaluation, models, store
 from ludex.plans.reviews import explode_reviews
 from ludex.sources.tables import load
 from tests import helpers as H
@@ -50,6 +50,50 @@ def test_linear_regression_matches_least_squares(spark):
         assert got[k] == pytest.approx(v, rel=1e-5, abs=1e-6)
 
 
+def test_forward_selection_matches_numpy(spark):
+    root = H.data_root(ROOT)
+    train = models.popularity_frame(spark, root).where("split = 'train'").toPandas()
+    y, chosen, steps, current = train["label"].to_numpy(), [], [], np.inf
+
+    def aic(columns):
+        X = np.column_stack([np.ones(len(train)), *[train[c].to_numpy() for c in columns]])
+        rss = ((y - X @ np.linalg.lstsq(X, y, rcond=None)[0]) ** 2).sum()
+        return len(y) * np.log(2 * np.pi * rss / len(y)) + len(y) + 2 * X.shape[1]
+    while left := [c for c in models.POP_FEATURES if c not in chosen]:
+        score, best = min((aic([*chosen, c]), c) for c in left)
+        if chosen and score >= current:
+            break
+        chosen, current = [*chosen, best], score
+        steps.append(score)
+    got = models.forward_select(spark, root).orderBy("step").collect()
+    assert [r.feature for r in got] == chosen
+    assert [r.aic for r in got] == pytest.approx(steps, rel=1e-6)
+
+
+def test_popularity_neighbours_match_numpy(spark):
+    root = H.data_root(ROOT)
+    frame = models.popularity_frame(spark, root).toPandas()
+    train, test = (frame[frame["split"] == s].sort_values("appid") for s in ("train", "test"))
+    low, span = train[models.POP_FEATURES].min(), np.ptp(train[models.POP_FEATURES].to_numpy(), axis=0)
+    scale = lambda t: ((t[models.POP_FEATURES] - low) / np.where(span > 0, span, 1)).to_numpy() * (span > 0)
+    a, b = scale(test), scale(train)
+    got = {r.appid: r.prediction for r in models.popularity_knn_regress(spark, root).collect()}
+    assert set(got) == set(test["appid"])
+    for key, row in zip(test["appid"], a):
+        near = np.argsort(np.sqrt(((b - row) ** 2).sum(1)), kind="stable")[:10]
+        assert got[key] == pytest.approx(np.expm1(train["label"].to_numpy()[near].mean()), rel=1e-6)
+
+
+def test_stored_tables_notice_new_input(spark, tmp_path):
+    root = str(tmp_path)
+    spark.range(3).write.parquet(f"{root}/numbers.parquet")
+    count = lambda: store.stored_once(spark, root, "copy", lambda: spark.read.parquet(f"{root}/numbers.parquet")).count()
+    first = store.input_version(spark, root)
+    assert count() == 3 and store.input_version(spark, root) == first
+    spark.range(2).write.mode("append").parquet(f"{root}/numbers.parquet")
+    assert count() == 5
+
+
 def test_pca_projection_matches_eigen_decomposition(spark):
     root = H.data_root(ROOT)
     iv = load(spark, root, "image_vectors").where(F.col("v_clip").isNotNull()).toPandas()

@@ -57,6 +57,14 @@ def test_average_rank_and_spearman(spark):
     assert r[("x", "x")]["rho"] == pytest.approx(1.0)
 
 
+def test_grouped_median_over_several_partitions(spark):
+    rng = np.random.default_rng(4)
+    groups = {"odd": rng.normal(size=301), "even": rng.normal(size=400), "ties": np.array([1.0, 1.0, 1.0, 5.0]), "one": np.array([2.5])}
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("odd", None), ("none", None)]
+    got = {r.g: r.median for r in stats.grouped_median(spark.createDataFrame(rows, "g string, v double"), "v", ["g"]).collect()}
+    assert got == {g: pytest.approx(np.median(v)) for g, v in groups.items()}
+
+
 def test_vif_matches_least_squares(spark):
     rng = np.random.default_rng(1)
     a = rng.normal(size=300)
