@@ -11,6 +11,8 @@ runs are the same to that degree, the plain similarity counts where it is larger
 Within a band, all texts are compared with one of them, not with each other.
 Those that turn out different from it are put together anew by pairs and then
 triples of bands, which separates texts that have only a passage in common.
+What the bands miss is found without chance: two similar texts must share one of
+their rarest runs, so texts of different groups that do are compared as well.
 Groups are the connected components of all links.
 
 Letter case of A-Z and white space do not matter.  Texts of one to four words
@@ -40,6 +42,8 @@ SKETCH_BITS = 20
 RARE_BONUS = 0.25
 #: Ids that are sent to every task at most; more are joined by a shuffle.
 SENT_IDS = 2_000_000
+#: By how much sums of weights may be off.
+ROUNDING = 1e-2
 
 
 def runs(w: W.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -183,6 +187,50 @@ def verify(pairs: DataFrame, texts: DataFrame, sketch: np.ndarray, documents: in
     return joined.select("doc_id", "first", "text", "other").mapInArrow(compare, "doc_id long, first long, similarity double")
 
 
+def rare_runs(texts: DataFrame, sketch: np.ndarray, documents: int, threshold: float) -> DataFrame:
+    """The runs of every text that can be the rarest one it shares with a text of at least ``threshold`` similarity.
+
+    Runs are ordered from rare to frequent, alike in all texts.  ``size`` and ``weight`` are those of the whole
+    text, ``size_left`` and ``weight_left`` those of the run and all after it, the most that can be shared from there on.
+    """
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in _slices(batch):
+                keys, counts = runs(W.words(piece.column("text")))
+                if not len(keys):
+                    continue
+                doc = keys >> np.uint64(48)
+                order = np.argsort((doc << np.uint64(48)) | sketch[_counter(keys)].astype(np.uint64), kind="stable")
+                weight = weights(keys, counts, sketch, documents)[order].astype(np.float64)
+                starts = np.flatnonzero(np.r_[True, np.diff(doc) > 0])
+                size = np.diff(np.r_[starts, len(keys)])
+                total = np.add.reduceat(weight, starts)
+                before = np.cumsum(weight) - weight
+                weight_left = np.repeat(total + before[starts], size) - before
+                size_left = np.repeat(starts + size, size) - np.arange(len(keys))
+                size, total = np.repeat(size, size), np.repeat(total, size)
+                at = np.flatnonzero((size_left >= threshold * size - ROUNDING) | (weight_left >= threshold * total - ROUNDING))
+                row = pa.array(doc[at].astype(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("doc_id").take(row), piece.column("class_id").take(row), pa.array((keys[order][at] << np.uint64(16)).view(np.int64)),
+                     *[pa.array(x[at].astype(np.float64)) for x in (size, size_left, total, weight_left)]],
+                    ["doc_id", "class_id", "run", "size", "size_left", "weight", "weight_left"])
+    return texts.select("doc_id", "class_id", "text").mapInArrow(
+        select, "doc_id long, class_id long, run long, size double, size_left double, weight double, weight_left double")
+
+
+def missed_pairs(spark: SparkSession, texts: DataFrame, sketch: np.ndarray, documents: int, threshold: float) -> DataFrame:
+    """All pairs of ``texts`` with different ``class_id`` that can be similar by the rare runs they share."""
+    rare = persist_table(spark, rare_runs(texts, sketch, documents, threshold), "rare-runs")
+    across = rare.groupBy("run").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").select("run")
+    shared = persist_table(spark, rare.join(across, "run", "left_semi"), "shared-runs")
+    a, b = shared.alias("a"), shared.alias("b")
+    # Similar to a degree t means to share t / (1 + t) of both sizes together.
+    enough = [F.least(f"a.{x}_left", f"b.{x}_left") >= threshold / (1 + threshold) * (F.col(f"a.{x}") + F.col(f"b.{x}")) - ROUNDING for x in ("size", "weight")]
+    pairs = a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.class_id") < F.col("b.class_id")) & (enough[0] | enough[1]))
+    return pairs.select(F.greatest("a.doc_id", "b.doc_id").alias("doc_id"), F.least("a.doc_id", "b.doc_id").alias("first")).distinct()
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """The smallest id (``class_id``) that each linked ``doc_id`` is connected with.
 
@@ -206,6 +254,15 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
         state = now
 
 
+def compare_pairs(spark: SparkSession, pairs: DataFrame, docs: DataFrame, sketch: np.ndarray, documents: int) -> DataFrame:
+    """``pairs`` with the similarity of their texts, which are looked up in ``docs``."""
+    ids = pairs.select("doc_id").unionByName(pairs.select(F.col("first").alias("doc_id"))).distinct()
+    ids = persist_table(spark, ids, "candidate-ids")
+    wanted = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+    texts = persist_table(spark, docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    return persist_table(spark, verify(pairs, texts, sketch, documents), "similarities")
+
+
 def group_near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row per document: ``class_id``, the smallest id of its group, and ``n_links``, links found to other texts."""
     docs = docs.select("doc_id", "text").where("doc_id is not null")
@@ -219,11 +276,7 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float
         pairs = persist_table(spark, candidates(open_, together), "candidates")
         if links is not None:
             pairs = pairs.join(links, ["doc_id", "first"], "left_anti")
-        ids = pairs.select("doc_id").unionByName(pairs.select(F.col("first").alias("doc_id"))).distinct()
-        ids = persist_table(spark, ids, "candidate-ids")
-        wanted = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
-        texts = persist_table(spark, docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
-        found = persist_table(spark, verify(pairs, texts, sketch, documents), "similarities")
+        found = compare_pairs(spark, pairs, docs, sketch, documents)
         links = found if links is None else links.unionByName(found)
         # What differs from the first of its band may still be like others there.
         failed = found.where(F.col("similarity") < threshold).select("doc_id").distinct()
@@ -232,6 +285,14 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float
         open_ = single.join(failed, "doc_id", "left_semi")
     links = links.where(F.col("similarity") >= threshold)
     classes = components(spark, links)
+    grouped = single.select("doc_id").join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    grouped = persist_table(spark, grouped, "text-groups")
+    grouped = F.broadcast(grouped) if grouped.count() <= SENT_IDS else grouped
+    pairs = persist_table(spark, missed_pairs(spark, docs.join(grouped, "doc_id"), sketch, documents, threshold), "candidates")
+    if pairs.head(1):
+        found = compare_pairs(spark, pairs, docs, sketch, documents)
+        links = links.unionByName(found.where(F.col("similarity") >= threshold))
+        classes = components(spark, links)
     degree = links.select("doc_id").unionByName(links.select(F.col("first").alias("doc_id"))).groupBy("doc_id").agg(F.count("*").alias("n_links"))
     texts = persist_table(spark, copies.join(classes.withColumnRenamed("doc_id", "first"), "first", "left").join(degree.withColumnRenamed("doc_id", "first"), "first", "left")
                           .select("content", "n_words", F.coalesce("class_id", "first").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "text-classes")
