@@ -291,8 +291,9 @@ def group_near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float
     pairs = persist_table(spark, missed_pairs(spark, docs.join(grouped, "doc_id"), sketch, documents, threshold), "candidates")
     if pairs.head(1):
         found = compare_pairs(spark, pairs, docs, sketch, documents)
-        links = links.unionByName(found.where(F.col("similarity") >= threshold))
-        classes = components(spark, links)
+        found = found.where(F.col("similarity") >= threshold)
+        links = links.unionByName(found)
+        classes = components(spark, classes.withColumnRenamed("class_id", "first").unionByName(found.drop("similarity")))
     degree = links.select("doc_id").unionByName(links.select(F.col("first").alias("doc_id"))).groupBy("doc_id").agg(F.count("*").alias("n_links"))
     texts = persist_table(spark, copies.join(classes.withColumnRenamed("doc_id", "first"), "first", "left").join(degree.withColumnRenamed("doc_id", "first"), "first", "left")
                           .select("content", "n_words", F.coalesce("class_id", "first").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "text-classes")

@@ -92,22 +92,26 @@ def trusted_contexts(spark: SparkSession, graph: DataFrame, rounds: int = 3, min
     """Pairs of ``context`` and ``rank`` whose values can be trusted to be of that kind.
 
     ``graph`` has one row per context and value; ``rank`` is null for values of
-    unknown kind.  A context needs ``min_values`` distinct trusted values.
+    unknown kind.  A context needs ``min_values`` distinct trusted values, whether
+    of strict form or trusted because other contexts introduce them.
     """
     edges = persist_table(spark, graph.groupBy("context", "value").agg(F.min("rank").alias("rank")), "pii-graph")
-    # Only contexts of enough seeds can ever rise; the rest of the graph is left behind.
     sums = edges.groupBy("context").agg(F.count("*").alias("n"), *[F.sum((F.col("rank") == r).cast("int")).alias(f"k{r}") for r in range(len(KINDS))])
     contexts = persist_table(spark, sums.select("context", "n", F.inline(F.array(*[
-        F.struct(F.lit(r).alias("kind"), F.coalesce(f"k{r}", F.lit(0)).alias("seeds")) for r in range(len(KINDS))]))).where(f"seeds >= {min_values}"), "pii-contexts")
-    trust = contexts.withColumn("trust", F.col("seeds") / F.col("n"))
+        F.struct(F.lit(r).alias("kind"), F.coalesce(f"k{r}", F.lit(0)).alias("seeds")) for r in range(len(KINDS))]))).where(f"n >= {min_values}"), "pii-contexts")
+    trust = contexts.where(f"seeds >= {min_values}").withColumn("trust", F.col("seeds") / F.col("n"))
     unknown = edges.where("rank is null")
     for _ in range(rounds):
         # A value is as sure as its contexts together: one minus the chance that all of them err.
-        values = unknown.join(trust, "context").groupBy("value", "kind").agg(
-            (1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6)))))).alias("sure"))
-        gained = unknown.join(values, "value").groupBy("context", "kind").agg(F.sum("sure").alias("gained"))
-        trust = persist_table(spark, contexts.join(gained, ["context", "kind"], "left").withColumn(
-            "trust", F.least(F.lit(1.0), (F.col("seeds") + F.coalesce("gained", F.lit(0.0)) * F.col("seeds") / F.col("n")) / F.col("n"))), "pii-trust")
+        errs = trust.select("context", "kind", F.log(F.greatest(1 - F.col("trust"), F.lit(1e-6))).alias("errs"))
+        values = unknown.join(errs, "context").groupBy("value", "kind").agg(F.sum("errs").alias("all_err"))
+        # What a context adds to its own values counts for it only as far as it has seeds.
+        others = 1 - F.exp(F.col("all_err") - F.coalesce("errs", F.lit(0.0)))
+        gained = unknown.join(values, "value").join(errs, ["context", "kind"], "left").groupBy("context", "kind").agg(
+            F.sum(others).alias("others"), F.sum(1 - F.exp("all_err") - others).alias("own"), F.count_if(others >= min_trust).alias("found"))
+        known = contexts.join(gained, ["context", "kind"], "left").fillna(0, ["others", "own", "found"])
+        trust = persist_table(spark, known.where(F.col("seeds") + F.col("found") >= min_values).select("context", "n", "kind", "seeds", F.least(
+            F.lit(1.0), (F.col("seeds") + F.col("others") + F.col("own") * F.col("seeds") / F.col("n")) / F.col("n")).alias("trust")), "pii-trust")
     best = trust.where(F.col("trust") >= min_trust).groupBy("context").agg(F.max(F.struct("trust", -F.col("kind"))).alias("best"))
     return best.select("context", (-F.col("best").getField("col2")).alias("rank"))
 

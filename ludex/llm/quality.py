@@ -20,8 +20,9 @@ from ludex.plans.store import persist_table
 SPACES = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-#: Per measure: the least upper limit that a group may get.
-LEAST_LIMITS = {"symbol_share": 0.25, "word_length": 12.0, "dup_line_share": 0.5}
+#: Per measure: the upper limit of groups whose middle half is one value and tells nothing of how far texts differ.
+#: A high quantile would not do there, since more than one text in a hundred may be junk.
+FIXED_LIMITS = {"symbol_share": 0.25, "word_length": 12.0, "dup_line_share": 0.5}
 
 
 def _let(value: Column, use) -> Column:
@@ -64,7 +65,7 @@ def measures(text: Column) -> dict[str, Column]:
 
 def limits(spark: SparkSession, measured: DataFrame, reach: float = 6.0, min_group: int = 200) -> DataFrame:
     """Upper limits per language and source: upper quartile plus ``reach`` times the middle half's width."""
-    names = list(LEAST_LIMITS)
+    names = list(FIXED_LIMITS)
     groups = persist_table(spark, measured.where("n_words > 0").groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.col(c)).alias(c) for c in names]), "quality-sketches")
     by_lang = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(F.col(c)).alias(f"lang_{c}") for c in names])
@@ -72,7 +73,7 @@ def limits(spark: SparkSession, measured: DataFrame, reach: float = 6.0, min_gro
     def limit(name: str) -> Column:
         sketch = F.when(F.col("n") >= min_group, F.col(name)).otherwise(F.col(f"lang_{name}"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(F.lit(LEAST_LIMITS[name]), high + reach * (high - low)).alias(f"max_{name}")
+        return F.when(high > low, high + reach * (high - low)).otherwise(F.lit(FIXED_LIMITS[name])).alias(f"max_{name}")
     joined = groups.alias("g").join(by_lang.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
     return persist_table(spark, joined.select("g.lang", "source", *map(limit, names)), "quality-limits")
 
@@ -87,10 +88,10 @@ def judge(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     bounds = limits(spark, measured, **options)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     outside = F.lit(False)
-    for name in LEAST_LIMITS:
+    for name in FIXED_LIMITS:
         outside = outside | F.coalesce(F.col(name) > F.col(f"max_{name}"), F.lit(False))
     joined = measured.alias("m").join(bounds.alias("b"), F.col("m.lang").eqNullSafe(F.col("b.lang"))
                                       & F.col("m.source").eqNullSafe(F.col("b.source")), "left")
     return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & ~outside).alias("kept"),
-                         *[f"max_{c}" for c in LEAST_LIMITS])
+                         *[f"max_{c}" for c in FIXED_LIMITS])

@@ -20,6 +20,11 @@ def _reviews(spark, root) -> DataFrame:
     return persist_table(spark, explode_reviews(spark, root), "reviews")
 
 
+def _all_reviews(spark, root) -> DataFrame:
+    """Distinct reviews of all items, however many an item has."""
+    return persist_table(spark, distinct_reviews(load(spark, root, "review_pages")), "distinct_reviews")
+
+
 def strip_review_text(spark: SparkSession, root: str, reviews: DataFrame | None = None) -> DataFrame:
     r = reviews if reviews is not None else explode_reviews(spark, root)
     return text.strip_and_fold(r)
@@ -35,7 +40,7 @@ def detect_review_language(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_reviews(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
     """All distinct reviews in one language with stripped and folded text."""
-    r = persist_table(spark, distinct_reviews(load(spark, root, "review_pages")), "distinct_reviews")
+    r = _all_reviews(spark, root)
     cols = ["review_id", "appid", "author_id", "is_positive", "weight", "early_access"]
     sf = text.strip_and_fold(r, keep=cols)
     langs = language.detect(language_model(spark, root), sf, "stripped", keep=cols + ["stripped", "folded"])
@@ -98,15 +103,18 @@ def verdict_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fitted_topics(spark, root):
-    docs = persist_table(spark, content_words(spark, root), "review_nouns")
-    return docs, topics.fit_topics(docs)
+    """All distinct reviews, their nouns, and the topics of these."""
+    reviews, lexicon = _all_reviews(spark, root), _lexicon(spark, root)
+    tokens = text.tokens_long(text.token_arrays(strip_review_text(spark, root, reviews), text.stop_words(lexicon)))
+    docs = persist_table(spark, text.noun_roots(text.with_roots(tokens, lexicon), lexicon), "review_nouns")
+    return reviews, docs, topics.fit_topics(docs)
 
 
 def review_topics(spark: SparkSession, root: str, words: int = 10) -> DataFrame:
     """Top words per topic and each review's topic weights, in one long table:
     ``record`` is 'word' (topic, rank, term, weight) or 'review' (review_id,
     topic, weight)."""
-    docs, model = _fitted_topics(spark, root)
+    _, docs, model = _fitted_topics(spark, root)
     tw = model.top_words(words).select(F.lit("word").alias("record"), "topic", "rank", "term",
                                        F.lit(None).cast("string").alias("review_id"), "weight")
     rw = model.weights(docs).select("review_id", F.posexplode("weights").alias("topic", "weight"))
@@ -117,9 +125,9 @@ def review_topics(spark: SparkSession, root: str, words: int = 10) -> DataFrame:
 
 def topic_summary(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Reviews per heaviest topic and verdict, also written as CSV."""
-    docs, model = _fitted_topics(spark, root)
+    reviews, docs, model = _fitted_topics(spark, root)
     best = topics.heaviest_topic(model.weights(docs))
-    verdicts = explode_reviews(spark, root).select("review_id", "is_positive")
+    verdicts = reviews.select("review_id", "is_positive")
     counts = best.join(verdicts, "review_id").groupBy("topic", "is_positive").agg(
         F.count(F.lit(1)).alias("reviews"))
     stored = persist_table(spark, counts, "topic_summary")
