@@ -139,12 +139,13 @@ def test_clean_reviews_matches_joined_steps(spark):
 
 def test_topics_cover_all_reviews_of_an_item(spark, monkeypatch):
     from ludex.plans import text as text_jobs
-    words = [f"noun{i}" for i in range(6)]
+    lexicon = text_jobs.load(spark, H.data_root(ROOT), "word_lexicon")
+    words = [r.word for r in lexicon.where("pos = 'NOUN' and not is_stop").orderBy("word").limit(6).collect()]
+    # The reviews are made up for the test.
     review = lambda i: (str(i), (str(i),), True, "0.5", False, " ".join(words))
     pages = spark.createDataFrame([("1", 1, [review(i) for i in range(25)])], (
         "appid string, page int, reviews array<struct<recommendationid:string,author:struct<authorid:string>,"
         "voted_up:boolean,weighted_vote_score:string,written_during_early_access:boolean,review:string>>"))
-    lexicon = text_jobs.load(spark, H.data_root(ROOT), "word_lexicon")
     monkeypatch.setattr(text_jobs, "load", lambda s, root, name: pages if name == "review_pages" else lexicon)
     monkeypatch.setattr(text_jobs, "explode_reviews", lambda s, root: text_jobs.distinct_reviews(pages).limit(10))
     assert text_jobs.topic_summary(spark, "").agg(F.sum("reviews")).first()[0] == 25
