@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import language_id, language_model, mixing, near_duplicates, nearest, packing, pii, quality, toxicity, warc
+from ludex.llm import language_id, language_model, mixing, near_duplicates, nearest, packing, pii, quality, similar_vectors, toxicity, warc
 from ludex.session import scratch_path
 
 
@@ -99,3 +99,9 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest others of every twentieth vector."""
     return nearest.search(spark, _table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicate vectors that every vector belongs to, of which the smallest id is kept."""
+    found = similar_vectors.link_vectors(spark, _table(spark, root, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
