@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -9,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.llm import language_id, language_model, mixing, near_duplicates, nearest, packing, pii, quality, similar_vectors, toxicity, warc
+from ludex.llm import vector_codes as vector_coding
+from ludex.plans.store import persist_table
 from ludex.session import scratch_path
 
 
@@ -105,3 +108,16 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicate vectors that every vector belongs to, of which the smallest id is kept."""
     found = similar_vectors.link_vectors(spark, _table(spark, root, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors as codes of 16 bytes, with the error that each and all of its label make."""
+    vectors = _table(spark, root, "embeddings")
+    books = vector_coding.fit_codebooks(vectors)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = persist_table(spark, vector_coding.encode(vectors, books, keep=("vec_id", "label")), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
