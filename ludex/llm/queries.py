@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import language_id, language_model, mixing, near_duplicates, nearest, packing, pii, quality, similar_vectors, toxicity, warc
+from ludex.llm import language_id, language_model, mixing, near_duplicates, nearest, packing, pii, quality, similar_vectors, token_alignment, toxicity, warc
 from ludex.llm import vector_codes as vector_coding
 from ludex.plans.store import persist_table
 from ludex.session import scratch_path
@@ -121,3 +121,18 @@ def vector_codes(spark: SparkSession, root: str) -> DataFrame:
     totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
     return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def align_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common their links are.
+
+    The tokenizer files lie in the folder named by the environment variable TOKENIZER_DIR.
+    """
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    files = (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"), (folder / "piece_bpe_32k.model").read_bytes()
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    aligned = token_alignment.align_texts(_table(spark, root, "documents"), *files)
+    aligned = persist_table(spark, aligned.select(*columns, digest, "pairs", "times"), "aligned-tokens")
+    counts = token_alignment.count_pairs(spark, aligned, token_alignment.pair_numbers(*files))
+    return token_alignment.weigh_links(aligned, counts, keep=(*columns, "groups_sha256")).select(*columns, "n_best", "count_sum", "groups_sha256")
