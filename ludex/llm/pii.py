@@ -6,7 +6,8 @@ lexical patterns, and the same patterns stand before other, looser number
 groups.  Patterns and the values they introduce form a graph over which trust
 is passed back and forth; a pattern is trusted by the share of its values that
 are trusted, and a value by the patterns that introduce it.  Values that end up
-behind trusted patterns are personal data too, of the pattern's kind.
+behind trusted patterns are personal data too, of the pattern's kind if they can
+have its form.
 
 Null texts are empty and hold nothing.  Repeated rows are searched alike.  An
 empty table gives an empty result.
@@ -30,6 +31,8 @@ PATTERNS = {
 }
 #: Number groups in a looser form, which only a trusted context makes personal data.
 LOOSE = r"(?<![0-9A-Za-z@._%+-])(?<![0-9][\x20-])[0-9](?:[\x20().-]{0,2}[0-9]){6,18}+(?![\x20().-]{0,2}[0-9])"
+#: Matches whose places are added up in one array.
+RUN = 256
 #: Characters before a value in which its two words of context are looked for.
 REACH = 64
 
@@ -60,15 +63,24 @@ def _valid(kind: str, value: Column) -> Column:
 def find_matches(text: Column, pattern: str) -> Column:
     """All matches as structs of ``start``, ``end`` (code points, end exclusive) and ``value``."""
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    pairs = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")), lambda x: x["value"].isNotNull())
     kind = "array<struct<start:int,end:int,value:string>>"
+    length = lambda x: x["gap"] + F.length(x["value"])
 
     def add(a: Column, x: Column) -> Column:
         start = a["at"] + x["gap"]
         end = start + F.length(x["value"])
-        return F.struct(end.alias("at"), F.when(x["value"].isNull(), a["found"]).otherwise(F.array_append(
-            a["found"], F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value")))).alias("found"))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found")), add, lambda a: a["found"])
+        return F.struct(end.alias("at"), F.array_append(a["found"], F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))).alias("found"))
+    # An array is copied whenever something is appended, so each holds no more than RUN matches and starts from the sum before it.
+    first = F.sequence(F.lit(0), F.size(pairs), F.lit(RUN))
+    runs = F.transform(first, lambda i: F.slice(pairs, i + 1, F.lit(RUN)))
+    sizes = F.transform(runs, lambda r: F.aggregate(r, F.lit(0), lambda a, x: a + length(x)))
+    whole = F.arrays_zip(runs.alias("run"), sizes.alias("size"))
+
+    def join(a: Column, r: Column) -> Column:
+        return F.struct((a["at"] + r["size"]).alias("at"), F.array_append(a["found"], F.aggregate(
+            r["run"], F.struct(a["at"].alias("at"), F.array().cast(kind).alias("found")), add, lambda b: b["found"])).alias("found"))
+    return F.aggregate(whole, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("found")), join, lambda a: F.flatten(a["found"]))
 
 
 def strict_spans(text: Column) -> Column:
@@ -82,6 +94,13 @@ def strict_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[of(rank, kind) for rank, kind in enumerate(KINDS)]))
 
 
+def _can_be(value: Column, rank: Column) -> Column:
+    """Whether a loose number group can be of the kind that its context introduces: never an address with letters."""
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    forms = {"ip": value.rlike(r"^[0-9]+(\.[0-9]+){3}$"), "card": digits >= 12, "phone": digits <= 15}
+    return F.coalesce(*[F.when(rank == KINDS.index(kind), form) for kind, form in forms.items()], F.lit(False))
+
+
 def _context(text: Column, start: Column) -> Column:
     """The two words before ``start`` in lower case, null where there are fewer."""
     before = F.substring(text, F.greatest(start - REACH, F.lit(0)) + 1, F.least(start, F.lit(REACH)))
@@ -132,7 +151,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, keep: tuple[str, ..
     seeds = spans.select(F.inline("strict")).where("context is not null").select("context", "value", "rank")
     others = persist_table(spark, spans.select("row", F.inline("loose")).where("context is not null"), "pii-loose")
     contexts = trusted_contexts(spark, seeds.unionByName(others.select("context", "value", F.lit(None).cast("int").alias("rank"))), **options)
-    learned = others.join(contexts, "context").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "value"))).alias("learned"))
+    learned = others.join(contexts, "context").where(_can_be(F.col("value"), F.col("rank"))).groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "value"))).alias("learned"))
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,value:string>>")
     return spans.join(learned, "row", "left").select("kept", F.transform("strict", bare).alias("strict"), F.coalesce("learned", empty).alias("learned"))
 
