@@ -118,7 +118,7 @@ def fit(docs: DataFrame, sample: int = 2000, kept: int = 200_000) -> Languages:
                             counts = np.bincount(back, n[word], len(keys)).astype(np.int64)
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), x, np.int32)) for x in (k, level)]
                                                          + [pa.array(keys.view(np.int64)), pa.array(counts)], ["lang", "level", "key", "n"])
-    counted = chosen.mapInArrow(count, "lang int, level int, key long, n long").groupBy("lang", "level", "key").agg(F.sum("n").alias("n"))
+    counted = chosen.mapInArrow(W.tidy(count), "lang int, level int, key long, n long").groupBy("lang", "level", "key").agg(F.sum("n").alias("n"))
     best = F.row_number().over(Window.partitionBy("lang", "level").orderBy(F.desc("n"), "key"))
     table = counted.withColumn("place", best).where(F.col("place") <= max(1000, kept // len(names))).drop("place").toArrow()
     lang, level, key, n = (table[c].to_numpy() for c in ("lang", "level", "key", "n"))
@@ -146,6 +146,6 @@ def label(docs: DataFrame, languages: Languages, keep: tuple[str, ...] = ("doc_i
     docs = docs.select(*keep, "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letter"))
     if not languages.names:
         return docs.select(*keep, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    found = docs.mapInArrow(of, f"{schema}, _letter boolean, lang_pred string, score double")
+    found = docs.mapInArrow(W.tidy(of), f"{schema}, _letter boolean, lang_pred string, score double")
     return found.select(*keep, F.when(F.col("_letter"), F.col("lang_pred")).otherwise("und").alias("lang_pred"),
                         F.when(F.col("_letter"), F.col("score")).otherwise(0.0).alias("score"))

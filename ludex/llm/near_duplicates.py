@@ -74,7 +74,7 @@ def _counter(keys: np.ndarray) -> np.ndarray:
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for i in range(0, batch.num_rows, 1 << 16):
-        yield from W.pieces(batch.slice(i, 1 << 16))
+        yield from W.pieces(batch.slice(i, 1 << 16), size=1 << 19)
 
 
 def document_frequencies(texts: DataFrame) -> np.ndarray:
@@ -92,7 +92,7 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
         total = sum(np.frombuffer(c.as_buffer(), np.int64) for c in table["counts"])
         return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()])})
     schema = "part int, counts binary"
-    found = {r.part: np.frombuffer(r.counts, np.int64) for r in texts.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()}
+    found = {r.part: np.frombuffer(r.counts, np.int64) for r in texts.mapInArrow(W.tidy(count), schema).groupBy("part").applyInArrow(add, schema).collect()}
     return np.concatenate([found[i] for i in range(parts)]) if found else np.zeros(1 << SKETCH_BITS, np.int64)
 
 
@@ -141,7 +141,7 @@ def signatures(docs: DataFrame, sketch: np.ndarray, documents: int) -> DataFrame
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id").take(pa.array(some)), pa.array(content.view(np.int64)), pa.array(n[some]),
                                                   pa.ListArray.from_arrays(np.arange(0, drawn.size + 1, drawn.shape[1], dtype=np.int32), drawn.view(np.int32).ravel())],
                                                  ["doc_id", "content", "n_words", "signature"])
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, content long, n_words long, signature array<int>")
+    return docs.select("doc_id", "text").mapInArrow(W.tidy(sign), "doc_id long, content long, n_words long, signature array<int>")
 
 
 def candidates(signed: DataFrame, together: int) -> DataFrame:
@@ -184,7 +184,7 @@ def verify(pairs: DataFrame, texts: DataFrame, sketch: np.ndarray, documents: in
                 found.append(similarity(weighed(a.as_py()), last[1]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("first"), pa.array(found, pa.float64())], ["doc_id", "first", "similarity"])
     joined = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("first"), F.col("text").alias("other")), "first")
-    return joined.select("doc_id", "first", "text", "other").mapInArrow(compare, "doc_id long, first long, similarity double")
+    return joined.select("doc_id", "first", "text", "other").mapInArrow(W.tidy(compare), "doc_id long, first long, similarity double")
 
 
 def rare_runs(texts: DataFrame, sketch: np.ndarray, documents: int, threshold: float) -> DataFrame:
@@ -216,7 +216,7 @@ def rare_runs(texts: DataFrame, sketch: np.ndarray, documents: int, threshold: f
                      *[pa.array(x[at].astype(np.float64)) for x in (size, size_left, total, weight_left)]],
                     ["doc_id", "class_id", "run", "size", "size_left", "weight", "weight_left"])
     return texts.select("doc_id", "class_id", "text").mapInArrow(
-        select, "doc_id long, class_id long, run long, size double, size_left double, weight double, weight_left double")
+        W.tidy(select), "doc_id long, class_id long, run long, size double, size_left double, weight double, weight_left double")
 
 
 def missed_pairs(spark: SparkSession, texts: DataFrame, sketch: np.ndarray, documents: int, threshold: float) -> DataFrame:

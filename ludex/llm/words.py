@@ -7,7 +7,9 @@ object per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,18 @@ PIECE = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
+def tidy(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """``task`` gives its memory back to the machine when it ends; the process that ran it lives on for other tasks."""
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+    return run
+
+
 class Words(NamedTuple):
     """``hashes`` of all words; document ``i`` owns those from ``bounds[i]`` to ``bounds[i + 1]``."""
 
