@@ -1,6 +1,6 @@
 """Name -> job table used by the command-line runner and the tests."""
 
-from ludex.plans import audits, catalog, embeddings, evaluation, features, media, modeling, models, profiles, reviews, text
+from ludex.plans import audits, catalog, embeddings, evaluation, features, media, modeling, models, popularity, profiles, reviews, text
 
 QUERIES = {
     "ingest_app_details": catalog.ingest_app_details,
@@ -113,4 +113,6 @@ QUERIES = {
     "pending_fetches": audits.pending_fetches,
     "incremental_review_totals": catalog.incremental_review_totals,
     "popularity_model_table": features.popularity_model_table,
+    "score_new_popularity": popularity.score_new_popularity,
+    "popularity_backtest": popularity.popularity_backtest,
 }

@@ -20,6 +20,11 @@ def persist_table(spark: SparkSession, df: DataFrame, name: str, path: str | Non
     return spark.read.parquet(target)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def input_version(spark: SparkSession, root: str) -> str:
     """Changes whenever a Parquet file below ``root`` is added, removed or rewritten.
 
