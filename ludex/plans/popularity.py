@@ -4,8 +4,6 @@ on past years."""
 
 from __future__ import annotations
 
-import hashlib
-import json
 import math
 import os
 from dataclasses import dataclass
@@ -18,8 +16,7 @@ from ludex.operators.creators import MEASURES, ROLES, creator_records, with_reco
 from ludex.operators.labels import KINDS, LabelVocabulary, LabelVocabularyModel
 from ludex.operators.moments import grouped_products
 from ludex.plans import features
-from ludex.plans.store import input_version, path_exists, persist_table, stored_once
-from ludex.session import checkpoint_dir
+from ludex.plans.store import model_path, persist_table, save_settings, saved_settings, stored_once
 from ludex.sources.tables import load
 
 #: Share of the items with known reviews that no model is fitted on.
@@ -119,14 +116,13 @@ def fit_popularity(spark: SparkSession, items: DataFrame, path: str, ridge: floa
     rows = with_records(known, records).select(F.lit(0).alias("all"), training_vector(vector).alias("x"))
     weights = solve_ridge(grouped_products(rows, "all", "x", len(names) + 2)[0], list(range(len(names) + 1)), math.log1p(found.median), penalties(names, ridge))
     settings = {"weights": weights.tolist(), "most": found.most, "features": names, "vocabulary": vocabulary.vocab, "ridge": ridge, "seed": seed, "held_out": HELD_OUT}
-    # Written last: a model without its settings was never finished.
-    spark.createDataFrame([(json.dumps(settings),)], "value string").coalesce(1).write.mode("overwrite").text(os.path.join(path, "settings"))
+    save_settings(spark, path, settings)
     return load_popularity(spark, path)
 
 
 def load_popularity(spark: SparkSession, path: str) -> PopularityModel:
     """The model saved at ``path``; refused if it was fitted on features that this version does not make."""
-    settings = json.loads(spark.read.text(os.path.join(path, "settings")).first().value)
+    settings = saved_settings(spark, path)
     vocabulary = LabelVocabularyModel(settings["vocabulary"])
     if feature_vector(vocabulary)[1] != settings["features"]:
         raise ValueError(f"the model saved at {path} was fitted on other features; fit it again")
@@ -140,9 +136,9 @@ def score_new_popularity(spark: SparkSession, root: str, path: str | None = None
     saved.  Without a path there is one model per version of the input.
     """
     items = catalog_items(spark, root)
-    path = path or os.path.join(checkpoint_dir(spark), "models", f"popularity-linear-{hashlib.sha1((root + input_version(spark, root)).encode()).hexdigest()[:16]}")
-    saved = path_exists(spark, os.path.join(path, "settings", "_SUCCESS"))
-    return (load_popularity(spark, path) if saved else fit_popularity(spark, items, path)).score(items)
+    path = path or model_path(spark, root, "popularity-linear")
+    model = load_popularity(spark, path) if saved_settings(spark, path) else fit_popularity(spark, items, path)
+    return model.score(items)
 
 
 def popularity_backtest(spark: SparkSession, root: str, ridge: float = RIDGE) -> DataFrame:

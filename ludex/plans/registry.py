@@ -1,6 +1,6 @@
 """Name -> job table used by the command-line runner and the tests."""
 
-from ludex.plans import audits, catalog, embeddings, evaluation, features, media, modeling, models, popularity, profiles, reviews, text
+from ludex.plans import audits, catalog, embeddings, evaluation, features, media, modeling, models, popularity, profiles, reviews, sentiment, text
 
 QUERIES = {
     "ingest_app_details": catalog.ingest_app_details,
@@ -115,4 +115,5 @@ QUERIES = {
     "popularity_model_table": features.popularity_model_table,
     "score_new_popularity": popularity.score_new_popularity,
     "popularity_backtest": popularity.popularity_backtest,
+    "score_item_reviews": sentiment.score_item_reviews,
 }

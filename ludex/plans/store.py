@@ -7,10 +7,14 @@ lineage for the steps that follow.
 
 from __future__ import annotations
 
+import hashlib
+import json
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.session import scratch_path
+from ludex.session import checkpoint_dir, scratch_path
 
 
 def persist_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
@@ -25,6 +29,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def save_settings(spark: SparkSession, path: str, settings: dict) -> None:
+    """Write a model's settings beside it, after all its other parts: without them it was never finished."""
+    spark.createDataFrame([(json.dumps(settings),)], "value string").coalesce(1).write.mode("overwrite").text(os.path.join(path, "settings"))
+
+
+def saved_settings(spark: SparkSession, path: str) -> dict | None:
+    """The settings of the model at ``path``, or None where no finished model is."""
+    if not path_exists(spark, os.path.join(path, "settings", "_SUCCESS")):
+        return None
+    return json.loads(spark.read.text(os.path.join(path, "settings")).first().value)
+
+
+def model_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a model fitted on the present version of the input below ``root`` is kept."""
+    version = hashlib.sha1((root + input_version(spark, root)).encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_dir(spark), "models", f"{name}-{version}")
+
+
 def input_version(spark: SparkSession, root: str) -> str:
     """Changes whenever a Parquet file below ``root`` is added, removed or rewritten.
 
