@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.catalog import PRICE_BANDS
 from ludex.operators import metrics, splits
-from ludex.plans import modeling, models
+from ludex.plans import modeling, models, price_neighbours
 from ludex.plans.reviews import explode_reviews
 from ludex.plans.store import stored_once
 
@@ -49,7 +49,7 @@ def price_predictions(spark: SparkSession, root: str) -> DataFrame:
 def _price_predictions(spark: SparkSession, root: str) -> DataFrame:
     base = modeling.constant_baselines(spark, root).where(F.col("baseline") == "mode")
     parts = [base.select(F.lit("mode").alias("model"), "appid", F.col("prediction").alias("predicted_band"))]
-    fitted = _fit_all(spark, root, (("knn", models.price_knn_classify), ("logistic", models.price_logistic),
+    fitted = _fit_all(spark, root, (("knn", price_neighbours.price_knn_classify), ("logistic", models.price_logistic),
                                     ("boosted_trees", models.price_boosted_classify),
                                     ("mlp", models.price_mlp_classify)))
     # A model of paid bands only gives no row to free items; they are free by definition.

@@ -24,7 +24,6 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludex.functions.catalog import PRICE_BANDS
 from ludex.operators import metrics, neighbors, scaling, splits
 from ludex.plans import modeling, text as text_jobs
 from ludex.plans.reviews import explode_reviews
@@ -139,7 +138,7 @@ def _scaled_price_vectors(train: DataFrame, rows: DataFrame, cols) -> DataFrame:
     return rows.select("appid", "price_band", F.array(*[F.coalesce(mm.expr(c), F.lit(0.0)) for c in cols]).alias("v"))
 
 
-def _vote(nn: DataFrame, weighted: bool) -> DataFrame:
+def vote(nn: DataFrame, weighted: bool) -> DataFrame:
     """Band with the largest (inverse-distance) weight; ties to the lowest band text.
     With inverse distance, neighbours at distance 0 take all the weight."""
     w = Window.partitionBy("appid")
@@ -150,19 +149,6 @@ def _vote(nn: DataFrame, weighted: bool) -> DataFrame:
     return votes.groupBy("appid").agg(F.min_by("price_band", F.struct(-F.col("_s"), F.col("price_band"))).alias("predicted_band"))
 
 
-def price_knn_classify(spark: SparkSession, root: str, k: int = 7, metric: str = "euclidean",
-                       weighted: bool = False) -> DataFrame:
-    """The served price model: vote of the k nearest training items over
-    min-max scaled numeric and flag features."""
-    df, cols = price_frame(spark, root)
-    train = df.where(F.col("split") == "train")
-    tr = _scaled_price_vectors(train, train, cols)
-    te = _scaled_price_vectors(train, df.where(F.col("split") == "test"), cols)
-    nn = neighbors.nearest(te.select("appid", "v"), tr, "appid", "v", k, metric=metric, payload=["price_band"])
-    pred = _vote(nn, weighted)
-    return te.select("appid", "price_band").join(pred, "appid", "left")
-
-
 GRID_K = list(range(1, 40, 2))
 
 
@@ -511,18 +497,3 @@ def fit_or_load_model(spark: SparkSession, root: str, path: str | None = None) -
         status = "fitted"
     scored = _decode(model, model.transform(t.where(F.col("split") == "test")))
     return scored.select("appid", "price_band", "predicted_band", F.lit(status).alias("model_status"))
-
-
-def score_new_items(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Every catalogue item with an image, through the saved model's own
-    feature path, with the decoded band."""
-    if path is None:
-        _, _, cols, width = _price_data(spark, root, paid_only=True)
-        path = _default_model_path(spark, root, cols, width)
-    fit_or_load_model(spark, root, path).limit(1).collect()
-    model = PipelineModel.load(os.path.join(path, "pipeline"))
-    t, _, _, width = _price_data(spark, root)
-    scored = _decode(model, model.transform(t.drop("split")))
-    # The model knows paid items only; what costs nothing is free by definition.
-    band = F.when(F.col("price") == 0, PRICE_BANDS[0]).otherwise(F.col("predicted_band"))
-    return scored.select("appid", "price", band.alias("predicted_band"))

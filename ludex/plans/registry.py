@@ -1,6 +1,6 @@
 """Name -> job table used by the command-line runner and the tests."""
 
-from ludex.plans import audits, catalog, embeddings, evaluation, features, media, modeling, models, popularity, profiles, reviews, sentiment, text
+from ludex.plans import audits, catalog, embeddings, evaluation, features, media, modeling, models, popularity, price_neighbours, profiles, reviews, sentiment, text
 
 QUERIES = {
     "ingest_app_details": catalog.ingest_app_details,
@@ -89,7 +89,7 @@ QUERIES = {
     "popularity_linear_regression": models.popularity_linear_regression,
     "forward_select": models.forward_select,
     "popularity_knn_regress": models.popularity_knn_regress,
-    "price_knn_classify": models.price_knn_classify,
+    "price_knn_classify": price_neighbours.price_knn_classify,
     "knn_grid_search": models.knn_grid_search,
     "popularity_boosted_trees": models.popularity_boosted_trees,
     "feature_importance": models.feature_importance,
@@ -102,7 +102,7 @@ QUERIES = {
     "sentiment_naive_bayes": models.sentiment_naive_bayes,
     "sampled_search": models.sampled_search,
     "fit_or_load_model": models.fit_or_load_model,
-    "score_new_items": models.score_new_items,
+    "score_new_items": price_neighbours.score_new_items,
     "regression_metrics": evaluation.regression_metrics,
     "confusion_matrix": evaluation.confusion_matrix,
     "classification_metrics": evaluation.classification_metrics,

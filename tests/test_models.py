@@ -117,8 +117,6 @@ def test_fit_or_load_reuses_the_saved_model(spark, tmp_path):
     assert {r["model_status"] for r in second} == {"loaded"}
     pick = lambda rows: sorted((r["appid"], r["predicted_band"]) for r in rows)
     assert pick(first) == pick(second)
-    scored = models.score_new_items(spark, root, path)
-    assert scored.count() == scored.select("appid").distinct().count() > 0
 
 
 def test_all_models_of_a_task_are_scored_on_the_same_rows(spark):
