@@ -8,6 +8,7 @@ object per word.
 from __future__ import annotations
 
 import ctypes
+import gc
 from collections.abc import Callable, Iterator
 from functools import wraps
 from typing import NamedTuple
@@ -23,15 +24,21 @@ PIECE = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
+def give_back() -> None:
+    """Return memory that this process no longer uses to the machine."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def tidy(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
     """``task`` gives its memory back to the machine when it ends; the process that ran it lives on for other tasks."""
     @wraps(task)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from task(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-        if trim:
-            trim(0)
+        give_back()
     return run
 
 
