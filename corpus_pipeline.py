@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import language_id, mixing, near_duplicates, packing, pii, toxicity
+from ludex.llm import language_id, mixing, near_duplicates, packing, pii, toxicity, words
 from ludex.plans.store import persist_table
 
 
@@ -23,6 +23,8 @@ BATCH_BYTES = 4 << 20
 
 
 def _batch_texts(spark: SparkSession) -> None:
+    # The models and counts of the stage before are no longer needed here.
+    words.give_back()
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
