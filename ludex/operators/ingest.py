@@ -21,8 +21,14 @@ CATALOG_COLUMNS = ["appid", "name", "description_len", "price", "languages", "nu
                    "release_year", "fetched_at"]
 
 
-def parse_app_details(raw: DataFrame, payload: str = "payload", key: str = "appid") -> DataFrame:
-    """Every response with its flattened fields and ``reject_reason`` (null if accepted)."""
+REJECT_REASONS = ("malformed", "no_content", "coming_soon", "bad_date")
+
+
+def parse_app_details(raw: DataFrame, payload: str = "payload", key: str = "appid", stated_date: bool = False) -> DataFrame:
+    """Every response with its flattened fields and ``reject_reason`` (null if accepted).
+
+    ``stated_date`` adds the release date as the store wrote it.
+    """
     parsed = F.from_json(F.col(payload), APP_DETAILS_PAYLOAD)
     body = F.coalesce(F.try_element_at(parsed, F.col(key)), F.get(F.map_values(parsed), 0))
     data = body["data"]
@@ -48,6 +54,7 @@ def parse_app_details(raw: DataFrame, payload: str = "payload", key: str = "appi
         F.coalesce(F.transform(data["categories"], lambda g: g["description"]),
                    F.array().cast("array<string>")).alias("categories"),
         release.alias("release_date"),
+        *([rd["date"].alias("stated_date")] if stated_date else []),
     ).withColumn("num_languages", F.size("languages").cast("int")) \
      .withColumn("release_year", F.year("release_date").cast("int"))
 

@@ -1,9 +1,9 @@
 """Genre and category flags against a fitted vocabulary.
 
 A label is kept when at least ``min_share`` of all items carry it (counted
-once per item).  The kept vocabulary can hold at most ``1 / min_share``
-labels per kind, so it is collected as fitted state and applied as literal
-column expressions: no join, no shuffle at scoring time.
+once per item).  An item has few labels, so the kept vocabulary is small: it is
+collected as fitted state and applied as literal column expressions, without a
+join or shuffle at scoring time.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ class LabelVocabularyModel:
                 F.coalesce(F.array_contains(F.col(col), l), F.lit(False)).cast("int").alias("flag")))
             parts.append(df.select(key, F.lit(kind).alias("kind"), F.explode(entries).alias("_e"))
                          .select(key, "kind", "_e.label", "_e.flag"))
+        if not parts:
+            return df.select(key, F.lit("").alias("kind"), F.lit("").alias("label"), F.lit(0).alias("flag")).where(F.lit(False))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

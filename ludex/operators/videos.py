@@ -138,9 +138,9 @@ def pre_release_mentions(lists: DataFrame, catalog: DataFrame, top: int = SLOTS,
     return ranked.select("appid", F.col("rank").cast("int"), "video_id", F.col("views").cast("long"))
 
 
-def _words(text):
+def _words(text, shortest: int = 1):
     return F.array_distinct(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+"),
-                                     lambda t: F.length(t) > 1))
+                                     lambda t: F.length(t) >= shortest))
 
 
 def relevance_filter(videos: DataFrame, catalog: DataFrame, min_overlap: float = 0.5) -> DataFrame:
@@ -148,16 +148,20 @@ def relevance_filter(videos: DataFrame, catalog: DataFrame, min_overlap: float =
 
     The judge is token overlap: a video is about the item when at least
     ``min_overlap`` of the distinct words of the item's name occur in its
-    title.  Items absent from the catalogue are kept aside by the inner join
+    title.  Words of one character count only in names that have no others, and
+    a name without any word must occur in the title as it is.  Items absent from the catalogue are kept aside by the inner join
     instead of ending the job.  Videos are judged on their own rows
     (``posexplode_outer``) and regrouped by position.
     """
-    names = catalog.select("appid", _words(F.col("name")).alias("name_words"))
+    long_ = _words(F.col("name"), 2)
+    names = catalog.select("appid", F.lower(F.trim("name")).alias("name_text"),
+                           F.when(F.size(long_) > 0, long_).otherwise(_words(F.col("name"))).alias("name_words"))
     exploded = (videos.join(names, "appid")
-                .select("appid", "name_words", F.posexplode_outer("videos").alias("pos", "v")))
+                .select("appid", "name_words", "name_text", F.posexplode_outer("videos").alias("pos", "v")))
     tw = _words(F.col("v.title"))
     overlap = F.size(F.array_intersect(tw, F.col("name_words"))) / F.greatest(F.size("name_words"), F.lit(1))
-    judged = exploded.withColumn("keep", F.col("v").isNotNull() & (overlap >= min_overlap))
+    whole = (F.size("name_words") == 0) & (F.length("name_text") > 0) & F.contains(F.lower("v.title"), F.col("name_text"))
+    judged = exploded.withColumn("keep", F.col("v").isNotNull() & ((overlap >= min_overlap) | F.coalesce(whole, F.lit(False))))
     kept = F.array_sort(F.collect_list(F.when(F.col("keep"), F.struct("pos", "v"))))
     out = judged.groupBy("appid").agg(kept.alias("_k"))
     return out.select("appid", F.transform("_k", lambda e: e["v"]).alias("videos"))

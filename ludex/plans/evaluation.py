@@ -28,6 +28,8 @@ def _fit_all(spark: SparkSession, root: str, jobs) -> list:
 
 def _popularity_predictions(spark: SparkSession, root: str) -> DataFrame:
     base = modeling.constant_baselines(spark, root).where(F.col("baseline").isin("mean", "median"))
+    # The models are compared on the items that all of them can score.
+    base = base.join(modeling.popularity_split(spark, root).where("split = 'test'").select("appid"), "appid", "left_semi")
     parts = [base.select(F.col("baseline").alias("model"), "appid", F.col("prediction").try_cast("double").alias("prediction"))]
     fitted = _fit_all(spark, root, (("linear", models.popularity_linear_regression),
                                     ("knn", models.popularity_knn_regress),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ludex.operators import labels, scaling, splits
 from ludex.plans import features
 from ludex.plans.store import persist_table, stored_once
+from ludex.sources.tables import load
 
 SCALED = ["price", "description_len", "num_languages"]
 SHAPED = ["price", "reviews_30d"]
@@ -26,15 +27,22 @@ def price_split(spark: SparkSession, root: str) -> DataFrame:
     return stored_once(spark, root, "price_split", build)
 
 
+def target_split(spark: SparkSession, root: str) -> DataFrame:
+    """Items with a 30-day target and an image in a stored 80/20 split by target stratum, with or without videos."""
+    def build():
+        items = features.stored_catalog_with_target(spark, root).where(F.col("reviews_30d").isNotNull())
+        items = items.join(load(spark, root, "image_vectors").select("appid"), "appid", "left_semi")
+        rows = persist_table(spark, items.select("appid", "reviews_30d", splits.target_stratum(F.col("reviews_30d")).alias("stratum")), "target_rows")
+        return splits.stratified_split(rows, "stratum")
+    return stored_once(spark, root, "target_split", build)
+
+
 def popularity_split(spark: SparkSession, root: str) -> DataFrame:
-    """The popularity model table with its stored 80/20 split by target stratum."""
+    """The popularity model table, which holds items with a video list, in the split of all items."""
     def build():
         cat = features.stored_catalog(spark, root)
         vocab = labels.LabelVocabulary().fit(cat)
-        table = features.popularity_table(spark, root, cat, vocab)
-        table = persist_table(spark, table.withColumn("stratum", splits.target_stratum(F.col("reviews_30d"))),
-                              "popularity_table")
-        return splits.stratified_split(table, "stratum")
+        return features.popularity_table(spark, root, cat, vocab).join(target_split(spark, root).select("appid", "stratum", "split"), "appid")
     return stored_once(spark, root, "popularity_split", build)
 
 
@@ -61,7 +69,7 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 def constant_baselines(spark: SparkSession, root: str) -> DataFrame:
     """Training mean and median of the 30-day target and the commonest band,
     predicted for every test row of the respective split."""
-    pop = popularity_split(spark, root)
+    pop = target_split(spark, root)
     price = price_split(spark, root)
     ptrain = pop.where(F.col("split") == "train")
     m = ptrain.agg(F.avg(F.col("reviews_30d").cast("double")).alias("mean"),

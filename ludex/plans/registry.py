@@ -116,4 +116,6 @@ QUERIES = {
     "score_new_popularity": popularity.score_new_popularity,
     "popularity_backtest": popularity.popularity_backtest,
     "score_item_reviews": sentiment.score_item_reviews,
+    "quarantine_summary": audits.quarantine_summary,
+    "items_to_refetch": audits.items_to_refetch,
 }

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from ludex.operators import labels, neighbors, stats, text
+from ludex.operators import labels, neighbors, stats, text, videos
 
 
 def test_links_need_more_than_the_word_http_and_accents_may_stand_alone(spark):
@@ -30,3 +30,18 @@ def test_every_common_label_is_kept(spark):
 def test_equal_rows_are_at_distance_zero_at_any_width():
     x = np.random.default_rng(1).normal(size=(50, 300)) * 100
     assert (np.diag(neighbors._distances(x, x, "euclidean")) == 0).all()
+
+
+def test_items_with_short_names_keep_their_videos(spark):
+    names = {"x": "X", "seven": "7", "sign": "???", "long": "Iron Keep"}
+    items = spark.createDataFrame(list(names.items()), "appid string, name string")
+    titles = ["X trailer", "7 minutes of play", "what is ???", "iron keep review", "cooking"]
+    lists = spark.createDataFrame([(i, [(t,) for t in titles]) for i in names], "appid string, videos array<struct<title string>>")
+    kept = {r.appid: [v.title for v in r.videos] for r in videos.relevance_filter(lists, items).collect()}
+    assert kept == {"x": ["X trailer"], "seven": ["7 minutes of play"], "sign": ["what is ???"], "long": ["iron keep review"]}
+
+
+def test_flags_of_an_empty_catalogue(spark):
+    none = spark.createDataFrame([], "appid string, genres array<string>, categories array<string>")
+    found = labels.LabelVocabulary().fit(none).flags_long(none)
+    assert found.columns == ["appid", "kind", "label", "flag"] and found.count() == 0

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ludex.functions.catalog import PRICE_BANDS
 from ludex.operators import metrics
-from ludex.plans import features, modeling, profiles
+from ludex.plans import catalog, features, modeling, profiles
+from ludex.sources.tables import load
 from tests import helpers as H
 
 ROOT = "sf0.01"
@@ -36,7 +37,10 @@ def test_class_weights_balance_bands(spark, price_split):
 
 def test_constant_baselines(spark, price_split):
     root = H.data_root(ROOT)
-    pop = modeling.popularity_split(spark, root).select("appid", "reviews_30d", "split").toPandas()
+    pop = modeling.target_split(spark, root).select("appid", "reviews_30d", "split").toPandas()
+    # Worked out from the raw tables: every item with a target and an image, whether or not it has a video list.
+    targets = {r.appid for r in catalog.reviews_30d_target(spark, root).where("reviews_30d is not null").collect()}
+    assert set(pop["appid"]) == targets & {r.appid for r in load(spark, root, "image_vectors").select("appid").collect()}
     ptrain = pop[pop["split"] == "train"]["reviews_30d"].astype(float)
     ptrain_counts = price_split[price_split["split"] == "train"].groupby("price_band").size()
     mode = sorted(ptrain_counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]

@@ -107,6 +107,21 @@ def test_stratified_split_and_folds(spark):
         assert max(sizes) - min(sizes) <= 1
 
 
+def test_power_transform_looks_beyond_its_first_range(spark):
+    # Values whose Yeo-Johnson transform is normal at exponents of 7 and of -9.
+    z = np.random.default_rng(7).normal(3000, 500, 3000)
+    high = (7 * z + 1) ** (1 / 7) - 1
+    low = (1 - 9 * np.random.default_rng(8).normal(0.09, 0.004, 3000)) ** (-1 / 9) - 1
+    params = scaling.fit_power(spark.createDataFrame(pd.DataFrame({"high": high, "low": low})), ["high", "low"]).params
+
+    def likelihood(x, lam):
+        y = ((x + 1) ** lam - 1) / lam
+        return -len(x) / 2 * np.log(y.var()) + (lam - 1) * np.log1p(x).sum()
+    for name, x, around in (("high", high, np.arange(3.01, 20, 0.01)), ("low", low, np.arange(-60, -3.01, 0.01))):
+        best = max(around, key=lambda lam: likelihood(x, lam))
+        assert params[name][0] == pytest.approx(best, abs=0.011) and abs(best) > 3.1
+
+
 def test_power_transform_finds_likelihood_optimum(spark):
     rng = np.random.default_rng(5)
     x = rng.lognormal(size=400)
