@@ -1,6 +1,6 @@
 """Name -> job table used by the command-line runner and the tests."""
 
-from ludex.plans import audits, catalog, embeddings, evaluation, features, media, modeling, models, popularity, price_neighbours, profiles, reviews, sentiment, text
+from ludex.plans import audits, catalog, embeddings, evaluation, features, image_map, media, modeling, models, popularity, price_neighbours, profiles, reviews, sentiment, text
 
 QUERIES = {
     "ingest_app_details": catalog.ingest_app_details,
@@ -83,7 +83,8 @@ QUERIES = {
     "pca_project": embeddings.pca_project,
     "pca_variance": embeddings.pca_variance,
     "cluster_embeddings": embeddings.cluster_embeddings,
-    "graph_embedding": embeddings.graph_embedding,
+    "graph_embedding": image_map.graph_embedding,
+    "place_new_images": image_map.place_new_images,
     "density_clusters": embeddings.density_clusters,
     "embed_images": embeddings.embed_images,
     "popularity_linear_regression": models.popularity_linear_regression,
