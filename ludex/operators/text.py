@@ -114,6 +114,27 @@ def noun_roots(roots: DataFrame, lexicon: DataFrame, min_nouns: int = 5) -> Data
     return out.where(F.size("nouns") >= min_nouns)
 
 
+def mentioned_nouns(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``review_id`` and each root of a noun in its text, once however often it occurs.
+
+    Only words of the lexicon can be nouns, so all others are dropped before anything is shuffled.
+    """
+    nouns = lexicon.groupBy("word").agg(F.min("lemma").alias("lemma"), F.bool_or(F.col("pos") == "NOUN").alias("noun"), F.bool_or("is_stop").alias("stop"))
+    nouns = nouns.where("noun and not coalesce(stop, false)").select("word", F.coalesce("lemma", "word").alias("root"))
+    words = strip_and_fold(reviews).select("review_id", F.explode(F.array_distinct(letter_tokens("folded"))).alias("word"))
+    return words.join(nouns, "word").select("review_id", "root").distinct()
+
+
+def item_strengths(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """How positive the reviews of an item that mention a thing are, against all its reviews."""
+    positive = F.coalesce(F.col("is_positive"), F.lit(False)).cast("int")
+    verdicts = reviews.select("review_id", "appid", positive.alias("positive"))
+    shares = verdicts.groupBy("appid").agg(F.avg("positive").alias("item_share"))
+    found = mentioned_nouns(reviews, lexicon).join(verdicts, "review_id").groupBy("appid", "root").agg(
+        F.count("*").alias("mentions"), F.avg("positive").alias("positive_share"))
+    return found.join(shares, "appid").select("appid", "root", "mentions", "positive_share", "item_share")
+
+
 def with_bigrams(tokens_col: str = "tokens") -> Column:
     """Tokens followed by adjacent pairs joined by a space, as (n, term) structs."""
     t = F.col(tokens_col)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.catalog import price_band
 from ludex.functions.distributions import normal_ppf, t_two_sided_p
-from ludex.operators import labels, stats
+from ludex.operators import labels, rivals, stats
 from ludex.plans import features
 from ludex.plans.catalog import catalog, catalog_with_target, label_flags, launch_windows, reviews_30d_target
 from ludex.plans.store import persist_table
@@ -398,3 +398,8 @@ def distribution_curves(spark: SparkSession, root: str, points: int = 99, grid:
         dens = kernel @ counts / (n * h * math.sqrt(2 * math.pi)) / np.exp(zs[:, 0])
         rows.extend((c, "density", float(lo + a), float(b)) for a, b in zip(np.expm1(zs[:, 0]), dens))
     return spark.createDataFrame(rows, "column string, curve string, x double, y double")
+
+
+def launch_rivals(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """How crowded each item's launch was: items released within ``days`` of it that share a main genre."""
+    return rivals.launch_rivals(catalog_with_target(spark, root), MAIN_GENRES, days)

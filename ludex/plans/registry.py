@@ -45,6 +45,7 @@ QUERIES = {
     "trim_outliers": profiles.trim_outliers,
     "summarize_flags": profiles.summarize_flags,
     "genre_combinations": profiles.genre_combinations,
+    "launch_rivals": profiles.launch_rivals,
     "search_catalog": profiles.search_catalog,
     "spearman_matrix": profiles.spearman_matrix,
     "target_correlation": profiles.target_correlation,
@@ -66,6 +67,7 @@ QUERIES = {
     "review_length_profile": text.review_length_profile,
     "lexicon_sentiment": text.lexicon_sentiment,
     "verdict_mismatch": text.verdict_mismatch,
+    "item_strengths": text.item_strengths,
     "review_topics": text.review_topics,
     "topic_summary": text.topic_summary,
     "stratified_split": modeling.stratified_split,

@@ -67,6 +67,11 @@ def content_words(spark: SparkSession, root: str) -> DataFrame:
     return text.noun_roots(normalize_tokens(spark, root), _lexicon(spark, root))
 
 
+def item_strengths(spark: SparkSession, root: str) -> DataFrame:
+    """What the reviews of each item praise or fault: a noun is a strong point where ``positive_share`` exceeds ``item_share``."""
+    return text.item_strengths(_all_reviews(spark, root), _lexicon(spark, root))
+
+
 def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
     verdicts = explode_reviews(spark, root).select("review_id", "is_positive")
     arrays = _token_arrays(spark, root).join(verdicts, "review_id")
