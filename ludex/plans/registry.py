@@ -1,6 +1,6 @@
 """Name -> job table used by the command-line runner and the tests."""
 
-from ludex.plans import audits, catalog, embeddings, evaluation, features, image_map, media, modeling, models, popularity, price_neighbours, profiles, reviews, sentiment, text
+from ludex.plans import audits, catalog, embeddings, evaluation, features, image_map, media, modeling, models, popularity, price_neighbours, profiles, reports, reviews, sentiment, text
 
 QUERIES = {
     "ingest_app_details": catalog.ingest_app_details,
@@ -106,6 +106,8 @@ QUERIES = {
     "sampled_search": models.sampled_search,
     "fit_or_load_model": models.fit_or_load_model,
     "score_new_items": price_neighbours.score_new_items,
+    "mispriced_items": reports.mispriced_items,
+    "item_report": reports.item_report,
     "regression_metrics": evaluation.regression_metrics,
     "confusion_matrix": evaluation.confusion_matrix,
     "classification_metrics": evaluation.classification_metrics,
