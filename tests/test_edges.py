@@ -1,6 +1,7 @@
 """Edge cases of single operators on rows made up for the tests."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ludex.operators import labels, neighbors, stats, text, videos
@@ -45,3 +46,18 @@ def test_flags_of_an_empty_catalogue(spark):
     none = spark.createDataFrame([], "appid string, genres array<string>, categories array<string>")
     found = labels.LabelVocabulary().fit(none).flags_long(none)
     assert found.columns == ["appid", "kind", "label", "flag"] and found.count() == 0
+
+
+def test_nearest_rows_are_exact_and_equal_ones_in_order_of_their_key():
+    rng = np.random.default_rng(2)
+    x, y = rng.integers(0, 3, size=(40, 6)).astype("float32"), rng.integers(0, 3, size=(90, 6)).astype("float32")
+    queries = pd.DataFrame({"qkey": [f"k{i:02d}" for i in range(40)], "qv": list(x)})
+    rows = pd.DataFrame({"rkey": [f"k{i:02d}" for i in range(90)], "rv": list(y)}).sample(frac=1, random_state=1)
+    for metric in ("euclidean", "manhattan"):
+        found = neighbors._local_topk(5, metric, True, [])(queries, rows).groupby("qkey")
+        off = np.abs(x[:, None].astype(float) - y)
+        exact = np.sqrt((off ** 2).sum(axis=2)) if metric == "euclidean" else off.sum(axis=2)
+        exact[np.arange(40), np.arange(40)] = np.inf
+        for i, best in enumerate(np.argsort(exact, axis=1, kind="stable")[:, :5]):
+            own = found.get_group(f"k{i:02d}")
+            assert own.rkey.tolist() == [f"k{b:02d}" for b in best] and (own.distance == exact[i, best]).all()
