@@ -61,3 +61,12 @@ def test_nearest_rows_are_exact_and_equal_ones_in_order_of_their_key():
         for i, best in enumerate(np.argsort(exact, axis=1, kind="stable")[:, :5]):
             own = found.get_group(f"k{i:02d}")
             assert own.rkey.tolist() == [f"k{b:02d}" for b in best] and (own.distance == exact[i, best]).all()
+
+
+def test_a_task_of_a_neighbour_search_reads_one_pair_of_blocks(spark):
+    rows = spark.createDataFrame([(f"r{i}", [float(i), 1.0]) for i in range(60)], "id string, v array<double>")
+    found = neighbors.nearest(rows, rows, "id", "v", 2, exclude_self=True, block_rows=10)
+    assert "hashpartitioning(_a#" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert all(", 36), REPARTITION_BY_NUM" in line for line in plan.splitlines() if "hashpartitioning(_a#" in line)
+    near = {(r.id, r["rank"]): r.neighbor for r in found.collect()}
+    assert len(near) == 120 and near["r0", 1] == "r1" and near["r7", 1] == "r6" and near["r59", 2] == "r57"
