@@ -48,6 +48,15 @@ def test_flags_of_an_empty_catalogue(spark):
     assert found.columns == ["appid", "kind", "label", "flag"] and found.count() == 0
 
 
+def test_texts_are_split_once_for_their_sentiment(spark, tmp_path):
+    lexicon = spark.createDataFrame([("good", 0.8, 0.5), ("bad", -0.6, 0.7)], "word string, polarity double, subjectivity double")
+    texts = spark.createDataFrame([("a", "Good, not good"), ("b", "so bad"), ("c", None)], "review_id string, folded string")
+    texts.write.parquet(str(tmp_path / "texts"))
+    found = text.lexicon_sentiment(spark.read.parquet(str(tmp_path / "texts")), lexicon)
+    assert {r.review_id: (round(r.polarity, 9), r.matches) for r in found.collect()} == {"a": (0.2, 2), "b": (-0.6, 1), "c": (0.0, 0)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_nearest_rows_are_exact_and_equal_ones_in_order_of_their_key():
     rng = np.random.default_rng(2)
     x, y = rng.integers(0, 3, size=(40, 6)).astype("float32"), rng.integers(0, 3, size=(90, 6)).astype("float32")
