@@ -3,10 +3,11 @@ language and verdict classifiers."""
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from ludex.operators import language
-from ludex.plans import embeddings, evaluation, models, store
+from ludex.operators import language, reviews
+from ludex.plans import embeddings, evaluation, models, store, text
 from ludex.plans.reviews import explode_reviews
 from ludex.sources.tables import load
 from tests import helpers as H
@@ -36,6 +37,17 @@ def test_verdict_classifiers_quality(spark):
     assert _balanced_accuracy(models.sentiment_naive_bayes(spark, root), truth) >= 0.7
 
 
+def test_review_vectors_hold_all_counts_and_reviews_are_extracted_once(spark, monkeypatch):
+    root, extracted, extract = H.data_root(ROOT), [], reviews.explode_reviews
+    monkeypatch.setattr(reviews, "explode_reviews", lambda *tables: extracted.append(tables) or extract(*tables))
+    counts = text.term_counts(spark, root)
+    rows = models._verdict_vectors(spark, root, counts, "count").select("review_id", vector_to_array("features").alias("x")).toPandas()
+    assert len(extracted) <= 1
+    expected = counts.toPandas().pivot(index="review_id", columns="term", values="count").fillna(0).sort_index(axis=1, key=lambda t: t.str.encode("utf-8"))
+    expected = expected.reindex(rows.review_id, fill_value=0)
+    assert len(rows) == explode_reviews(spark, root).count() and (np.vstack(rows.x) == expected.to_numpy()).all()
+
+
 def test_linear_regression_matches_least_squares(spark):
     root = H.data_root(ROOT)
     frame = models.popularity_frame(spark, root).toPandas()
