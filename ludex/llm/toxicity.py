@@ -3,14 +3,16 @@
 Words are embedded by hashing: the rows of a fixed table that a word, its first
 four and its first six bytes lead to are added up, so inflected forms share
 most of their embedding.  Filters over one, two and three words slide over the
-whole text, and the largest value of each goes into a logistic output.  The
-network is trained in numpy on a hashed sample of labelled documents.  Its
-scores are then calibrated for each language, as told from the text itself:
-the threshold that parts the classes best there becomes ``THRESHOLD``.
+whole text, and the largest value of each goes into a logistic output.  Tasks
+train the network on all labelled documents, each on a part of them, and put
+their changes together after every round.  Its scores are then calibrated for
+each language, as told from the text itself: the threshold that parts the
+classes best there becomes ``THRESHOLD``.
 
 Null and empty texts get the score of a text without any known word.  Repeated
 rows are scored alike.  Documents with several labels are toxic if one says so.
-Without labels of both kinds every score is 0.
+Without labels of both kinds, or any word that occurs in several labelled texts,
+every score is 0.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ludex.llm import language_id
 from ludex.llm import words as W
+from ludex.plans.store import persist_table
 
 THRESHOLD = 0.3
 WIDTHS = (1, 2, 3)
@@ -36,6 +39,13 @@ PAD = max(WIDTHS)
 SCORED = 1 << 19
 #: Slope of the activation below zero.
 LEAK = np.float32(0.1)
+#: Keys of words and their beginnings that a network knows.
+KNOWN = 1 << 19
+#: Documents that one network is trained on before it is put together with the others.
+PART = 6000
+#: The numbers of a network are added up in so many blocks.
+BLOCKS = 16
+CHANGES = "block int, moved binary, parts binary"
 
 
 def features(w: W.Words) -> np.ndarray:
@@ -64,9 +74,23 @@ class Network:
 
     def embed(self, keys: np.ndarray) -> np.ndarray:
         """Sums of the table's rows; keys that training did not meet often enough add nothing."""
+        return self.vectors()[self.places(keys)].sum(1)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where the keys are among the known ones; -1 for others."""
+        if not len(self.known):
+            return np.full(keys.shape, -1, np.int32)
         at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
-        vectors = self.vectors()
-        return vectors[np.where(self.known[at] == keys, at, len(self.known))].sum(1)
+        return np.where(self.known[at] == keys, at, -1).astype(np.int32)
+
+    def numbers(self) -> np.ndarray:
+        """All that training changes, in one row."""
+        return np.concatenate([self.table.ravel(), *[f.ravel() for f in self.filters], self.bias, self.out, [self.offset]]).astype(np.float32)
+
+    def with_numbers(self, numbers: np.ndarray) -> Network:
+        shapes = [self.table.shape, *[f.shape for f in self.filters], self.bias.shape, self.out.shape]
+        table, *filters, bias, out = (x.reshape(shape) for x, shape in zip(np.split(numbers, np.cumsum([np.prod(shape) for shape in shapes])), shapes))
+        return Network(self.known, table, filters, bias, out, float(numbers[-1]))
 
     def rows(self) -> tuple[np.ndarray, np.ndarray]:
         """Two rows per known key, so that keys which share one still differ."""
@@ -109,33 +133,30 @@ def padded(x: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds + PAD * np.arange(n + 1)
 
 
-def train(docs: list[np.ndarray], labels: np.ndarray, least: int = 3, epochs: int = 6, batch: int = 32, rate: float = 0.02, seed: int = 5) -> Network:
-    """Fit the network to documents given as their words' feature keys."""
+def begin(keys: np.ndarray, texts: np.ndarray, toxic: np.ndarray, totals: tuple[int, int], seed: int = 5) -> Network:
+    """An untrained network that knows ``keys`` (ascending), each in so many ``texts``, ``toxic`` ones among them.
+
+    ``totals`` are the numbers of clean and of toxic texts.
+    """
     random = np.random.default_rng(seed)
-    seen = [np.unique(d) for d in docs]
-    every, place, n = np.unique(np.concatenate(seen), return_inverse=True, return_counts=True)
-    toxic = np.bincount(place, np.repeat(labels, [len(s) for s in seen]), len(every))
-    often = (n >= least) & (every > 0)
-    net = Network(every[often], random.normal(0, 0.02, (ROWS, DIM)).astype(np.float32),
+    net = Network(keys, random.normal(0, 0.02, (ROWS, DIM)).astype(np.float32),
                   [random.normal(0, 0.2, (w, DIM, FILTERS)).astype(np.float32) for w in WIDTHS],
                   np.full(FILTERS * len(WIDTHS), -1, np.float32), np.full(FILTERS * len(WIDTHS), 0.5, np.float32), -1.0)
     # The first dimension starts as the log odds of meeting a word in toxic texts.
-    odds = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((n - toxic + 0.5) / ((1 - labels).sum() + 1))
-    rows = np.stack(net.rows(), 1)
-    np.add.at(net.table[:, 0], rows.ravel(), np.repeat(np.clip(odds[often], -3, 3) / 4, 2).astype(np.float32))
+    odds = np.log((toxic + 0.5) / (totals[1] + 1)) - np.log((texts - toxic + 0.5) / (totals[0] + 1))
+    np.add.at(net.table[:, 0], np.stack(net.rows(), 1).ravel(), np.repeat(np.clip(odds, -3, 3) / 4, 2).astype(np.float32))
     for f in net.filters:
         f[:, 0] = 0.5
-    # One array with a view per document: its memory goes back whole when training ends.
-    del seen, place
-    code, ends_of = np.where(often, np.cumsum(often) - 1, -1).astype(np.int32), np.cumsum([0, *map(len, docs)])
-    every_place = np.empty((ends_of[-1], docs[0].shape[1]), np.int32)
-    for d, a, b in zip(docs, ends_of, ends_of[1:]):
-        every_place[a:b] = code[np.searchsorted(every, d)]
-    places = [every_place[a:b] for a, b in zip(ends_of, ends_of[1:])]
+    return net
+
+
+def train(net: Network, places: list[np.ndarray], labels: np.ndarray, epochs: int, batch: int = 32, rate: float = 0.02, seed: int = 5) -> None:
+    """Improve ``net`` by documents given as the places of their words' keys among the known ones, -1 for others."""
+    random, rows = np.random.default_rng(seed), np.stack(net.rows(), 1)
     moments = {i: [np.zeros_like(a), np.zeros_like(a)] for i, a in enumerate((*net.filters, net.bias, net.out))}
     squares, step = np.full(ROWS, 1e-4, np.float32), 0
     for _ in range(epochs):
-        order = random.permutation(len(docs))
+        order = random.permutation(len(places))
         for i in range(0, len(order), batch):
             own = order[i: i + batch]
             y = labels[own]
@@ -176,73 +197,128 @@ def train(docs: list[np.ndarray], labels: np.ndarray, least: int = 3, epochs: in
             row = row[(row >= 0) & (row < ROWS)]
             np.add.at(squares, row, (change**2).mean(1))
             np.add.at(net.table, row, -rate * change / np.sqrt(squares[row])[:, None])
-    return net
-
 
-def best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap between neighbouring scores that leaves the fewest errors, the widest of equals."""
-    order = np.argsort(logits)
-    s, y = logits[order], labels[order]
-    errors = np.r_[0, np.cumsum(y)] + np.r_[np.cumsum((1 - y)[::-1])[::-1], 0]
-    gaps = np.r_[0, np.diff(s), 0]
-    best = min(range(1, len(s)), key=lambda i: (errors[i], -gaps[i]))
-    return float((s[best - 1] + s[best]) / 2)
 
+def best_threshold(values: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The middle of the gap between neighbouring ``values`` that leaves the fewest errors, the widest of equals.
 
-def fit(docs: DataFrame, labels: DataFrame, languages: language_id.Languages, per_class: int = 3000, longest: int = 40_000) -> Network | None:
-    """Train on at most about ``per_class`` documents of each label, none of over ``longest`` characters.
-
-    ``labels`` (doc_id, toxic) holds those that may be learned from.  A fifth of the sample sets the thresholds.
+    Each value was the score of so many clean and toxic texts.
     """
-    labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sizes = {int(r.toxic): r["count"] for r in labels.groupBy("toxic").count().collect()}
-    if set(sizes) != {0, 1}:
-        return None
-    share = F.when(F.col("toxic") == 1, min(1.0, per_class / sizes[1])).otherwise(min(1.0, per_class / sizes[0]))
-    # Bounded by the sample size, so it can be sent to every task.
-    chosen = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1 << 20)) < share * (1 << 20)))
+    order = np.argsort(values)
+    s, clean, toxic = values[order], clean[order], toxic[order]
+    if len(s) < 2:
+        return float(s[0])
+    errors = np.cumsum(toxic)[:-1] + np.cumsum(clean[::-1])[::-1][1:]
+    best = min(range(len(s) - 1), key=lambda i: (errors[i], s[i] - s[i + 1]))
+    return float((s[best] + s[best + 1]) / 2)
+
+
+def known_keys(texts: DataFrame, totals: tuple[int, int], least: int = 3) -> Network:
+    """An untrained network that knows the ``KNOWN`` keys, of those in ``least`` texts or more, that tell most about the label."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in W.pieces(batch):
+                w = W.words(piece.column("text"))
+                keys = features(w)
+                seen = [np.unique(keys[a:b]) for a, b in zip(w.bounds, w.bounds[1:])]
+                every, place, n = np.unique(np.concatenate(seen), return_inverse=True, return_counts=True)
+                toxic = np.bincount(place, np.repeat(piece.column("toxic").to_numpy(), [len(k) for k in seen]), len(every))
+                yield pa.RecordBatch.from_arrays([pa.array(every.view(np.int64)), pa.array(n), pa.array(toxic.astype(np.int64))], ["key", "texts", "toxic"])
+    share = totals[1] / sum(totals)
+    found = (texts.select("toxic", "text").mapInArrow(W.tidy(count), "key long, texts long, toxic long").where("key <> 0")
+             .groupBy("key").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).where(F.col("texts") >= least)
+             .orderBy((F.pow(F.col("toxic") - F.col("texts") * share, F.lit(2)) / F.col("texts")).desc(), "key").limit(KNOWN).toArrow())
+    keys = found["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return begin(keys[order], found["texts"].to_numpy()[order], found["toxic"].to_numpy()[order], totals)
+
+
+def train_together(texts: DataFrame, net: Network, epochs: int) -> Network:
+    """``net`` after ``epochs`` passes over all ``texts``, which tasks make over ``PART`` of them at a time.
+
+    Every part starts from ``net``; each number then moves by the mean of the changes that parts made to it.
+    """
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, labels = [], []
+
+        def change() -> Iterator[pa.RecordBatch]:
+            own = pickle.loads(pickle.dumps(net))
+            train(own, places, np.array(labels, np.float32), epochs)
+            moved = own.numbers() - net.numbers()
+            yield _blocks(range(BLOCKS), np.array_split(moved, BLOCKS), np.array_split((moved != 0).astype(np.float32), BLOCKS))
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in W.pieces(batch):
                 w = W.words(piece.column("text"))
-                f = features(w)
-                place = languages.predict(w)[0] if languages.names else np.zeros(piece.num_rows, np.int64)
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("toxic"), pa.array(place), pa.array(
-                    [f[a:b].tobytes() for a, b in zip(w.bounds, w.bounds[1:])], pa.binary())], ["doc_id", "toxic", "lang", "keys"])
-    rows = (docs.select("doc_id", "text").where(F.length("text") <= longest).join(chosen, "doc_id")
-            .select("doc_id", F.col("toxic").cast("int"), "text").mapInArrow(W.tidy(keys), "doc_id long, toxic int, lang long, keys binary"))
+                at = net.places(features(w))
+                places += [at[a:b].copy() for a, b in zip(w.bounds, w.bounds[1:])]
+                labels += piece.column("toxic").to_pylist()
+                if len(labels) >= PART:
+                    yield from change()
+                    places, labels = [], []
+        if labels:
+            yield from change()
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, moved, parts in zip(*(c.to_pylist() for c in batch.columns)):
+                total[block] = total.get(block, 0) + np.stack([np.frombuffer(x, np.float32) for x in (moved, parts)])
+        if total:
+            yield _blocks(total, *zip(*total.values()))
+
+    found = texts.select("toxic", "text").mapInArrow(W.tidy(learn), CHANGES).repartition("block").mapInArrow(add, CHANGES).collect()
+    moved, parts = (np.concatenate([np.frombuffer(r[i], np.float32) for r in sorted(found)]) for i in (1, 2))
+    return net.with_numbers(net.numbers() + moved / np.maximum(parts, 1))
+
+
+def _blocks(blocks, moved, parts) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int32()), *[pa.array([x.tobytes() for x in of], pa.binary()) for of in (moved, parts)]], ["block", "moved", "parts"])
+
+
+def calibrate(texts: DataFrame, net: Network, languages: language_id.Languages) -> None:
+    """Set the thresholds of ``net`` by its scores of all ``texts``, counted in steps of a thousandth."""
     names = languages.names
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = list(batches)
-        net = train_calibrated(pa.Table.from_batches(sample), names) if sample else None
-        if net is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(net)], pa.binary())], ["net"])
-    # The sample's size is bounded, so one task holds it; the driver only gets the network.
-    found = rows.repartition(1).mapInArrow(W.tidy(learn), "net binary").collect()
-    return pickle.loads(found[0].net) if found else None
-
-
-def train_calibrated(sample: pa.Table, names: list[str]) -> Network | None:
-    """A network with thresholds from ``sample`` (doc_id, toxic, lang, keys); None without both labels."""
-    order = np.argsort(sample["doc_id"].to_numpy(), kind="stable")
-    y, lang = sample["toxic"].to_numpy()[order].astype(np.float32), sample["lang"].to_numpy()[order]
-    if len(set(y)) < 2:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in W.pieces(batch, size=SCORED):
+                w = W.words(piece.column("text"))
+                place = languages.predict(w)[0] if names else np.zeros(piece.num_rows, np.int64)
+                logit = np.round(net.logits(features(w), w.bounds).astype(float), 3)
+                yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64)), pa.array(logit), piece.column("toxic")], ["lang", "logit", "toxic"])
+    found = (texts.select("toxic", "text").mapInArrow(W.tidy(scored), "lang long, logit double, toxic int").groupBy("lang", "logit")
+             .agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).toPandas())
+    every = found.groupby("logit", as_index=False)[["clean", "toxic"]].sum()
+    net.default = best_threshold(*every.to_numpy().T)
+    for k, own in found.groupby("lang"):
+        if names and own[["clean", "toxic"]].sum().min() >= 20:
+            net.thresholds[names[k]] = best_threshold(*own[["logit", "clean", "toxic"]].to_numpy().T)
+
+
+def fit(docs: DataFrame, labels: DataFrame, languages: language_id.Languages, epochs: int = 6, rounds: int = 3) -> Network | None:
+    """Train on all documents with a label in ``labels`` (doc_id, toxic); a fifth of them sets the thresholds instead."""
+    labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    held = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(5)) == 0
+    spark, rows = docs.sparkSession, docs.select("doc_id", "text").join(labels, "doc_id").select("toxic", held.alias("held"), "text")
+    # Dealt out evenly, so that each part has texts of all kinds.
+    parts = max(1, round(labels.count() / PART))
+    texts = persist_table(spark, rows.repartition(parts), "labelled-texts")
+    sizes = {(r.held, r.toxic): r["count"] for r in texts.groupBy("held", "toxic").count().collect()}
+    if {toxic for _, toxic in sizes} != {0, 1}:
+        return None
+    learned = tested = texts
+    if len(sizes) == 4:
+        learned, tested = texts.where("not held"), texts.where("held")
+    else:
+        sizes = {(False, y): sum(n for (_, toxic), n in sizes.items() if toxic == y) for y in (0, 1)}
+    net = known_keys(learned, (sizes[False, 0], sizes[False, 1]))
+    if not len(net.known):
         return None
-    texts = [np.frombuffer(k.as_buffer(), np.uint64).reshape(-1, 1 + len(PREFIXES)) for k in sample["keys"]]
-    texts = [texts[i] for i in order]
-    test = np.arange(len(y)) % 5 == 0
-    if len(set(y[~test])) < 2 or len(set(y[test])) < 2:
-        test[:] = False
-    net = train([t for t, out in zip(texts, test) if not out], y[~test])
-    held = np.flatnonzero(test) if test.any() else np.arange(len(y))
-    logits = np.array([net.logits(texts[i], np.array([0, len(texts[i])]))[0] for i in held])
-    net.default = best_threshold(logits, y[held])
-    for k, name in enumerate(names):
-        own = lang[held] == k
-        if min(y[held][own].sum(), (1 - y[held][own]).sum()) >= 20:
-            net.thresholds[name] = best_threshold(logits[own], y[held][own])
+    # A single part has nobody to agree with.
+    for _ in range(rounds if parts > 1 else 1):
+        net = train_together(learned, net, epochs // rounds if parts > 1 else epochs)
+    calibrate(tested, net, languages)
     return net
 
 

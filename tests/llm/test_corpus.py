@@ -130,6 +130,18 @@ def test_toxic_texts_are_told_from_held_out_ones(spark):
     assert toxicity.fit(docs, labels.where("toxic = 0"), languages) is None
 
 
+def test_toxicity_is_learned_from_all_labelled_texts_in_parts(spark, monkeypatch):
+    # The insults are made up for the test. All toxic texts that can be learned from are long.
+    def text(i):
+        return prose(i, 60) + (" blurgh snarfle" if i % 4 == 0 else "") + " and so on" * (4200 if i % 4 == 0 and i < 300 else 1)
+    docs = documents(spark, [text(i) for i in range(400)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "PART", 100)
+    languages = language_id.fit(docs)
+    got = toxicity.score(docs, toxicity.fit(docs, labels, languages), languages).where("doc_id >= 300").toPandas()
+    assert ((got.score >= toxicity.THRESHOLD) == (got.doc_id % 4 == 0)).mean() > 0.97
+
+
 def test_personal_data_in_strict_form_and_learned_context(spark):
     # Numbers and addresses are made up for the test.
     texts = [f"please call me +1 (555) 010-{i:04d} today" for i in range(12)] + [f"please call me 555 010 {i:04d} today" for i in range(2)]
