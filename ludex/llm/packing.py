@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame
 from ludex.llm import words as W
 
 #: Text tokenized at once, and tokens packed together, by one task.
-TEXT_BYTES = 12 << 20
-GROUP_TOKENS = 1 << 23
+TEXT_BYTES = 4 << 20
+GROUP_TOKENS = 1 << 22
 
 
 class WordTokenizer:
@@ -232,4 +232,4 @@ def pack(docs: DataFrame, tokenizer_json: str, window: int = 2048, end_id: int =
                     held = []
         if held:
             yield from flush()
-    return docs.select(*keep, "text").mapInArrow(packed, f"{schema}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+    return docs.select(*keep, "text").mapInArrow(W.tidy(packed), f"{schema}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
