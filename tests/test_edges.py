@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from ludex.operators import labels, neighbors, stats, text, videos
+from ludex.operators import labels, neighbors, row_blocks, stats, text, videos
 
 
 def test_links_need_more_than_the_word_http_and_accents_may_stand_alone(spark):
@@ -79,3 +79,18 @@ def test_a_task_of_a_neighbour_search_reads_one_pair_of_blocks(spark):
     assert all(", 36), REPARTITION_BY_NUM" in line for line in plan.splitlines() if "hashpartitioning(_a#" in line)
     near = {(r.id, r["rank"]): r.neighbor for r in found.collect()}
     assert len(near) == 120 and near["r0", 1] == "r1" and near["r7", 1] == "r6" and near["r59", 2] == "r57"
+
+
+def test_equally_near_rows_are_taken_in_the_order_of_their_numbers(spark):
+    rows = spark.createDataFrame([(i, [1.0, float(i % 2)]) for i in range(1, 21)], "id long, v array<double>")
+    found = neighbors.nearest(rows, rows, "id", "v", 2, exclude_self=True, block_rows=8)
+    near = {(r.id, r["rank"]): r.neighbor for r in found.collect()}
+    assert len(near) == 40 and (near[20, 1], near[20, 2]) == (2, 4) and (near[1, 1], near[1, 2]) == (3, 5)
+
+
+def test_a_neighbour_search_holds_one_piece_of_its_vectors(spark):
+    width = 1 << 12
+    rows = spark.range(1500).select("id", F.array_repeat(F.col("id").cast("double"), width).alias("v")).repartition(2)
+    files = row_blocks.write_blocks(rows, "v", "wide-rows")
+    pieces = [piece.num_rows for file in files.values() for piece in row_blocks.read_block(file)]
+    assert sum(pieces) == 1500 and max(pieces) * width <= row_blocks.PIECE
