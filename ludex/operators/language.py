@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ SCORED = 1 << 18
 
 def letters_only(c) -> Column:
     x = F.lower(F.coalesce(col_(c), F.lit("")))
-    x = F.regexp_replace(x, r"(?U)[^\p{L}]+", " ")
+    # Single spaces stay as they are.
+    x = F.regexp_replace(x, r"(?U)[^\p{L} ][^\p{L}]*| [^\p{L}]+", " ")
     return F.trim(x)
 
 
@@ -58,14 +61,36 @@ class LanguageModel:
     known: np.ndarray
     weights: np.ndarray
 
-    def predict(self, texts: list[str]) -> np.ndarray:
+    def of(self, gram: np.ndarray) -> np.ndarray:
+        """The rows of ``weights`` for grams given by their numbers."""
+        at = np.minimum(np.searchsorted(self.known, gram), len(self.known) - 1)
+        return self.weights[np.where(self.known[at] == gram, at, len(self.known))]
+
+    def add_up(self, texts: list[str]) -> np.ndarray:
+        """Per text, the sums over its grams."""
         found, begins = grams(texts)
         total = np.zeros((len(found[0]), len(self.labels)))
         for own in found:
-            at = np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
-            rows = self.weights[np.where(self.known[at] == own, at, len(self.known))]
+            rows = self.of(own)
             rows[own == 0] = 0
             total += rows
+        return np.add.reduceat(total, begins)
+
+    def predict(self, texts: list[str]) -> np.ndarray:
+        """The place in ``labels`` of the likeliest language of each text of words with single spaces between them.
+
+        Each different word is looked up once, with the spaces around it.  Where two words meet, their
+        common space counts once, and the gram from the last letter to the next word's first is added.
+        """
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        begins = split.offsets.to_numpy()[:-1]
+        words = split.flatten().dictionary_encode()
+        at, words = words.indices.to_numpy(), words.dictionary.to_pylist()
+        total = self.add_up(words)[at]
+        first, last = (np.array([ord(w[i]) if w else ord(" ") for w in words], np.int64)[at] for i in (0, -1))
+        meet = np.delete(np.arange(len(at)), begins)
+        across = pa.array((last[meet - 1] << 42) | (ord(" ") << 21) | first[meet]).dictionary_encode()
+        total[meet] += (self.of(across.dictionary.to_numpy()) - self.of(np.array([ord(" ")])))[across.indices.to_numpy()]
         return (np.add.reduceat(total, begins) + self.prior).argmax(1)
 
 

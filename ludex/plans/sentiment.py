@@ -2,57 +2,26 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, NGram, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.operators import language, text
 from ludex.operators.reviews import distinct_reviews
-from ludex.plans.store import model_path, persist_table, save_settings, saved_settings
+from ludex.plans.store import model_path, persist_table, saved_settings
 from ludex.plans.text import language_model
+from ludex.plans.verdicts import VerdictModel, fit_verdicts, load_verdicts
 from ludex.sources.tables import load
 
 
-def verdict_pipeline(terms: int = 1 << 17, min_documents: int = 3) -> Pipeline:
-    """Words and word pairs of ``folded``, weighted by their rarity, into a logistic regression of ``label``.
-
-    The vocabulary holds the ``terms`` that occur in most reviews.  Verdicts are
-    not balanced: the shares predicted are to match those of the verdicts.
-    """
-    words = RegexTokenizer(inputCol="folded", outputCol="_words", pattern="[^a-z]+")
-    pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
-    both = SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__")
-    counts = CountVectorizer(inputCol="_terms", outputCol="_counts", vocabSize=terms, minDF=min_documents, binary=True)
-    weights = IDF(inputCol="_counts", outputCol="features")
-    return Pipeline(stages=[words, pairs, both, counts, weights, LogisticRegression(regParam=0.05, maxIter=50)])
-
-
-def fit_verdicts(reviews: DataFrame, path: str) -> PipelineModel:
-    """Fit on ``reviews`` (folded, is_positive) and save the vocabulary, weights and model to ``path``."""
-    labelled = reviews.where(F.col("is_positive").isNotNull()).select("folded", F.col("is_positive").cast("double").alias("label"))
-    model = verdict_pipeline().fit(labelled)
-    model.write().overwrite().save(os.path.join(path, "pipeline"))
-    save_settings(reviews.sparkSession, path, {"vocabulary": len(model.stages[3].vocabulary)})
-    return model
-
-
-def load_verdicts(path: str) -> PipelineModel:
-    return PipelineModel.load(os.path.join(path, "pipeline"))
-
-
-def summarise_reviews(reviews: DataFrame, model: PipelineModel, lang: str = "en") -> DataFrame:
+def summarise_reviews(reviews: DataFrame, model: VerdictModel, lang: str = "en") -> DataFrame:
     """One row per item of ``reviews`` (appid, is_positive, folded, language).
 
     Only texts in ``lang`` are scored, those without a known word too.  Verdicts
     are counted beside the predictions, never used for them.
     """
     totals = reviews.groupBy("appid").agg(F.count("*").alias("reviews"), (F.count_if("is_positive") / F.count("*")).alias("positive_share"))
-    scored = model.transform(reviews.where(F.col("language") == lang).select("appid", "folded")).groupBy("appid").agg(
-        F.count("*").alias("scored"), F.avg("prediction").alias("predicted_share"))
+    scored = reviews.where(F.col("language") == lang).select("appid", model.positive("folded").cast("double").alias("positive")).groupBy("appid").agg(
+        F.count("*").alias("scored"), F.avg("positive").alias("predicted_share"))
     return totals.join(scored, "appid", "left").select("appid", "reviews", "positive_share", F.coalesce("scored", F.lit(0)).alias("scored"), "predicted_share")
 
 
@@ -65,6 +34,6 @@ def score_item_reviews(spark: SparkSession, root: str, path: str | None = None)
     columns = ["appid", "is_positive"]
     folded = text.strip_and_fold(distinct_reviews(load(spark, root, "review_pages")), keep=columns)
     reviews = persist_table(spark, language.detect(language_model(spark, root), folded, "stripped", keep=[*columns, "stripped", "folded"]).drop("stripped"), "review-texts")
-    path = path or model_path(spark, root, "verdicts")
+    path = path or model_path(spark, root, "verdict-terms")
     model = load_verdicts(path) if saved_settings(spark, path) else fit_verdicts(reviews.where(F.col("language") == "en"), path)
     return summarise_reviews(reviews, model)

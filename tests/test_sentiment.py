@@ -2,7 +2,9 @@
 
 import random
 
-from ludex.plans import sentiment
+import pyarrow as pa
+
+from ludex.plans import sentiment, verdicts
 from tests.helpers import data_root
 
 GOOD, BAD = ["great", "fun", "love", "brilliant"], ["boring", "broken", "refund", "awful"]
@@ -44,3 +46,26 @@ def test_stored_reviews_read_like_their_verdicts(spark):
     assert got.appid.is_unique and (got.scored <= got.reviews).all() and (got.predicted_share.isna() == (got.scored == 0)).all()
     large = got[got.scored >= 100]
     assert len(large) and (large.predicted_share - large.positive_share).abs().mean() <= 0.15
+
+
+def test_terms_are_words_and_pairs_of_one_text():
+    texts = pa.array(["skipped", "good game", "", None, "bad, good1game", "good"], pa.string()).slice(1)
+    (good, game, bad, *rest), of = verdicts.terms(texts)
+    assert rest[:3] == [good, game, good] and of.tolist() == [0, 0, 3, 3, 3, 4, 0, 3, 3]
+    # Pairs come last; those of the same words are equal, in whatever text.
+    assert rest[3] == rest[5] != rest[4] and len({good, game, bad, *rest}) == 5
+
+
+def test_texts_are_taken_apart_twice_for_a_fit(spark, tmp_path):
+    """However many passes the fit makes, it makes them over stored vectors."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = reviews(spark).where("language = 'en' and is_positive is not null").coalesce(1)
+    sentiment.fit_verdicts(rows.mapInArrow(seen, rows.schema), str(tmp_path))
+    # For the vocabulary, the number of texts and the vectors.
+    assert read.value == 3 * rows.count()
