@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from ludex.operators import labels, neighbors, row_blocks, stats, text, videos
+from ludex.operators import ingest, labels, neighbors, row_blocks, stats, text, videos
 
 
 def test_links_need_more_than_the_word_http_and_accents_may_stand_alone(spark):
@@ -94,3 +94,10 @@ def test_a_neighbour_search_holds_one_piece_of_its_vectors(spark):
     files = row_blocks.write_blocks(rows, "v", "wide-rows")
     pieces = [piece.num_rows for file in files.values() for piece in row_blocks.read_block(file)]
     assert sum(pieces) == 1500 and max(pieces) * width <= row_blocks.PIECE
+
+
+def test_each_response_is_parsed_once(spark):
+    raw = spark.createDataFrame([(1, "7", None, '{"7": {"success": false}}')], "fetch_id long, appid string, fetched_at timestamp_ntz, payload string")
+    parsed = ingest.parse_app_details(raw)
+    for used in (parsed, ingest.accepted_catalog(parsed), ingest.quarantine(parsed)):
+        assert used._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
